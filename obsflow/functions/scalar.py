@@ -1,19 +1,15 @@
 """Scalar Column functions.
 
 All of these are built from native Spark expressions so they stay inside
-whole-stage code generation; only ``round_significant`` needs Python, and it runs
-as an Arrow-batched pandas UDF.
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
 import math
-from decimal import ROUND_HALF_EVEN, Decimal
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from obsflow.presets import DEPTH_LEVEL_TOLERANCE, DEPTH_LEVELS, MISSING_SENTINEL
 
@@ -102,26 +98,19 @@ def round_even(c, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def _round_sig_value(x: float, digits: int) -> float:
-    if x is None or (isinstance(x, float) and (math.isnan(x) or math.isinf(x))):
-        return x
-    if x == 0:
-        return 0.0
-    d = Decimal(repr(float(x)))
-    exponent = d.adjusted() - digits + 1
-    return float(d.quantize(Decimal(1).scaleb(exponent), rounding=ROUND_HALF_EVEN))
-
-
 def round_significant(c, digits: int = 3) -> Column:
-    """Round to ``digits`` significant digits, half to even on the decimal value.
+    """Round to ``digits`` significant digits, half to even.
 
     1234.5 -> 1230 and 0.012345 -> 0.0123 for three digits; zero and NULL are kept.
+    The value is scaled by a power of ten that is exact in binary, so the tie rule
+    applies to the decimal digits shown.
     """
-    @F.pandas_udf(T.DoubleType())
-    def _round(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: None if pd.isna(v) else _round_sig_value(v, digits)).astype("float64")
-
-    return _round(_col(c))
+    x = _col(c).cast("double")
+    k = F.floor(F.log10(F.abs(x))) - F.lit(digits - 1)
+    up = F.pow(F.lit(10.0), k)
+    down = F.pow(F.lit(10.0), -k)
+    rounded = F.when(k >= 0, F.rint(x / up) * up).otherwise(F.rint(x * down) / down)
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(x == 0, F.lit(0.0)).otherwise(rounded)
 
 
 def snap_to_levels(c, levels=DEPTH_LEVELS, tolerance: float = DEPTH_LEVEL_TOLERANCE) -> Column:

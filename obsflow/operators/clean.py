@@ -158,3 +158,42 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: str = "row_id") ->
     others = [c for c in df.columns if c not in keys]
     best = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order_by)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+
+
+def chauvenet_sets(df: DataFrame, sets: dict[str, tuple[Column, Sequence[str]]],
+                   tails: int = 1) -> tuple[dict[str, Column], dict[str, list[int]], int]:
+    """Sequential Chauvenet for several row subsets of one table at once.
+
+    ``sets`` maps a name to (initial keep condition, columns to screen in order).
+    Pass k of every set is computed by the same aggregate job, so screening four
+    feature sets of up to 14 columns costs 15 scans of ``df`` rather than 40, and
+    each scan is a single filtered aggregate with map-side combining.  Statistics
+    of each pass use the rows surviving that set's earlier passes.
+
+    Returns the final keep condition per set (literal predicates only, so the plan
+    never grows joins), the row count after the initial condition and after each
+    pass per set, and the row count of ``df``.
+    """
+    keep = {s: cond for s, (cond, _) in sets.items()}
+    counts: dict[str, list[int]] = {s: [] for s in sets}
+    steps = max((len(cols) for _, cols in sets.values()), default=0)
+    total = None
+    for k in range(steps + 1):
+        live = [s for s, (_, cols) in sets.items() if k <= len(cols)]
+        screen = [s for s in live if k < len(sets[s][1])]
+        aggs = [F.count(F.lit(1)).alias("_all")]
+        for i, s in enumerate(live):
+            aggs.append(F.count_if(keep[s]).alias(f"_n{i}"))
+        for i, s in enumerate(screen):
+            x = F.when(keep[s], F.col(sets[s][1][k]))
+            aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_sd{i}")]
+        row = df.agg(*aggs).first()
+        total = row["_all"]
+        for i, s in enumerate(live):
+            counts[s].append(row[f"_n{i}"])
+        for i, s in enumerate(screen):
+            n = counts[s][-1]
+            pred = chauvenet_predicate(sets[s][1][k], row[f"_m{i}"], row[f"_sd{i}"],
+                                       chauvenet_limit(n, tails))
+            keep[s] = keep[s] & pred
+    return keep, counts, total

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsflow.functions.distributions import t_p_value_col, t_quantile_col
+from obsflow.functions.distributions import t_quantile, t_two_sided_p
 from obsflow.functions.scalar import round_even
 
 _FLOATS = (T.DoubleType, T.FloatType)
@@ -23,6 +23,13 @@ def _long(rows: list[Column]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The frame and its group keys, with a constant key standing in for no grouping."""
+    if by:
+        return df, list(by)
+    return df.withColumn("_g", F.lit(0)), ["_g"]
+
+
 def null_counts(df: DataFrame, sentinel: float = -999.0, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: table rows, NULLs, NaNs, sentinel values and their sum, in column order."""
     fields = [f for f in df.schema.fields if cols is None or f.name in cols]
@@ -88,15 +95,17 @@ def histogram(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> Dat
     Empty bins count zero.  Output: by..., bin, lo, hi, rows.
     """
     x = F.col(col)
-    present = df.where(x.isNotNull() & ~F.isnan(x))
+    out_by = list(by)
+    present, by = _grouped(df.where(x.isNotNull() & ~F.isnan(x)), by)
+    # One row per group: the join back is a broadcast equi-join on the group keys.
     edges = present.groupBy(*by).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    counted = (present.join(edges, list(by)) if by else present.crossJoin(edges))
+    counted = present.join(F.broadcast(edges), by)
     counts = (counted.groupBy(*by, equal_width_bins(x, F.col("_lo"), F.col("_hi"), bins).alias("bin"))
               .agg(F.count(F.lit(1)).alias("_rows")))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     grid = edges.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (grid.join(counts, [*by, "bin"], "left")
-            .select(*by, "bin",
+            .select(*out_by, "bin",
                     (F.col("_lo") + (F.col("bin") - 1) * width).alias("lo"),
                     F.when(F.col("bin") == bins, F.col("_hi"))
                     .otherwise(F.col("_lo") + F.col("bin") * width).alias("hi"),
@@ -113,21 +122,22 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, by: Sequence[str]
     the density by n * (max - min) / hist_bins to overlay a histogram.
     """
     x = F.col(col)
-    present = df.where(x.isNotNull() & ~F.isnan(x))
+    out_by = list(by)
+    present, by = _grouped(df.where(x.isNotNull() & ~F.isnan(x)), by)
     stats = present.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias("_lo"),
                                      F.max(x).alias("_hi"), F.stddev_samp(x).alias("_sd"))
     stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
-    joined = present.join(stats, list(by)) if by else present.crossJoin(stats)
+    joined = present.join(F.broadcast(stats), by)
     norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
     contrib = F.transform(
         F.sequence(F.lit(0), F.lit(points - 1)),
         lambda i: F.exp(-F.pow((F.col("_lo") + i * step - x) / F.col("_h"), 2) / F.lit(2.0)))
     sums = (joined.select(*by, F.posexplode(contrib).alias("i", "_k"))
             .groupBy(*by, "i").agg(F.sum("_k").alias("_sum")))
-    out = sums.join(stats, list(by)) if by else sums.crossJoin(stats)
+    out = sums.join(F.broadcast(stats), by)
     density = F.col("_sum") / F.col("_n") * norm / F.col("_h")
-    return out.select(*by, F.col("i").cast("int").alias("i"),
+    return out.select(*out_by, F.col("i").cast("int").alias("i"),
                       (F.col("_lo") + F.col("i") * step).alias("x"),
                       density.alias("density"),
                       (density * F.col("_n") * (F.col("_hi") - F.col("_lo")) / F.lit(float(hist_bins)))
@@ -156,8 +166,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
 def pairwise_bins(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """Joint counts of each unordered pair of columns on equal-width bins."""
     edges = df.agg(*[F.min(c).alias(f"_lo{i}") for i, c in enumerate(cols)],
-                   *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(cols)])
-    binned = df.crossJoin(edges).select(*[
+                   *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(cols)]).withColumn("_g", F.lit(0))
+    # A single row of edges, joined to every row by broadcast on a constant key.
+    binned = df.withColumn("_g", F.lit(0)).join(F.broadcast(edges), "_g").select(*[
         equal_width_bins(F.col(c), F.col(f"_lo{i}"), F.col(f"_hi{i}"), bins).alias(f"_b{i}")
         for i, c in enumerate(cols)])
     pairs = [F.struct(F.lit(cols[i]).alias("var_a"), F.lit(cols[j]).alias("var_b"),
@@ -167,12 +178,33 @@ def pairwise_bins(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFra
             .groupBy("var_a", "var_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("rows")))
 
 
+FIT_SCHEMA = T.StructType([T.StructField("feature", T.StringType()), T.StructField("n", T.LongType())] + [
+    T.StructField(c, T.DoubleType()) for c in ("slope", "intercept", "r", "r2", "p_value", "stderr")])
+
+
+def _fit_row(feature: str, n: int, sxx, syy, sxy, mx, my) -> tuple:
+    if not n or n < 3 or sxx is None or sxx <= 0:
+        return (feature, n, None, None, None, None, None, None)
+    slope = sxy / sxx
+    intercept = my - slope * mx
+    r = sxy / math.sqrt(sxx * syy) if syy and syy > 0 else None
+    r2 = r * r if r is not None else None
+    # A constant label gives no r; the slope is then exactly zero with zero error.
+    stderr = math.sqrt(max(0.0, 1.0 - (r2 if r2 is not None else 1.0)) * (syy or 0.0) / sxx / (n - 2))
+    if stderr == 0.0:
+        p = 0.0 if slope != 0.0 else None
+    else:
+        p = t_two_sided_p(slope / stderr, n - 2)
+    return (feature, n, slope, intercept, r, r2, p, stderr)
+
+
 def univariate_regression(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Least-squares line of ``label`` on each feature, with r, r2, p-value and stderr.
 
-    One wide aggregate of regr_* statistics; the p-value of the slope's t statistic
-    (n - 2 degrees of freedom) is computed on the per-feature rows.  Statistics are
-    NULL when the feature is constant or n < 3.
+    One wide aggregate of centred sums over all rows (map-side combined); the few
+    per-feature numbers then give slope, intercept, r, the slope's standard error
+    and its two-sided Student t p-value with n - 2 degrees of freedom.  Statistics
+    are NULL when the feature is constant or n < 3.
     """
     y = F.col(label)
     aggs = []
@@ -181,44 +213,28 @@ def univariate_regression(df: DataFrame, features: Sequence[str], label: str) ->
         aggs += [F.regr_count(y, x).alias(f"_n{i}"), F.regr_sxx(y, x).alias(f"_sxx{i}"),
                  F.regr_syy(y, x).alias(f"_syy{i}"), F.regr_sxy(y, x).alias(f"_sxy{i}"),
                  F.regr_avgx(y, x).alias(f"_mx{i}"), F.regr_avgy(y, x).alias(f"_my{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(i).alias("_ord"), F.lit(c).alias("feature"), F.col(f"_n{i}").alias("n"),
-                     F.col(f"_sxx{i}").alias("sxx"), F.col(f"_syy{i}").alias("syy"),
-                     F.col(f"_sxy{i}").alias("sxy"), F.col(f"_mx{i}").alias("mx"),
-                     F.col(f"_my{i}").alias("my"))
-            for i, c in enumerate(features)]
-    long = wide.select(_long(rows))
-    ok = (F.col("sxx") > 0) & (F.col("n") >= 3)
-    slope = F.col("sxy") / F.col("sxx")
-    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    fitted = long.select(
-        "_ord", "feature", F.col("n").cast("long").alias("n"), "sxx", "syy",
-        F.when(ok, slope).alias("slope"),
-        F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(ok, r).alias("r"))
-    fitted = fitted.withColumn("r2", F.col("r") * F.col("r"))
-    # A constant label gives r = NULL; the slope is then exactly zero with zero error.
-    fitted = fitted.withColumn(
-        "stderr",
-        F.when(F.col("slope").isNotNull(),
-               F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - F.coalesce(F.col("r2"), F.lit(1.0)))
-                      * F.col("syy") / F.col("sxx") / (F.col("n") - F.lit(2)))))
-    tstat = F.try_divide(F.col("slope"), F.col("stderr"))
-    p = (F.when(F.col("slope").isNull(), F.lit(None).cast("double"))
-         .when(F.col("stderr") == 0, F.lit(0.0))
-         .otherwise(t_p_value_col(tstat, F.col("n") - F.lit(2))))
-    return (fitted.withColumn("p_value", p)
-            .orderBy("_ord")
-            .select("feature", "n", "slope", "intercept", "r", "r2", "p_value", "stderr"))
+    w = df.agg(*aggs).first()
+    rows = [_fit_row(c, int(w[f"_n{i}"] or 0), w[f"_sxx{i}"], w[f"_syy{i}"], w[f"_sxy{i}"],
+                     w[f"_mx{i}"], w[f"_my{i}"]) for i, c in enumerate(features)]
+    return df.sparkSession.createDataFrame(rows, FIT_SCHEMA)
 
 
 def slope_interval(fits: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """slope -/+ t(1 - alpha/2, n - 2) * stderr per fit; NULL where the fit is NULL."""
-    t = F.when(F.col("slope").isNotNull(), t_quantile_col(1.0 - alpha / 2.0, F.col("n") - F.lit(2)))
-    return (fits.withColumn("t", t)
-            .select("feature", "t", "slope", "intercept", "n",
-                    (F.col("slope") - F.col("t") * F.col("stderr")).alias("lower"),
-                    (F.col("slope") + F.col("t") * F.col("stderr")).alias("upper")))
+    """slope -/+ t(1 - alpha/2, n - 2) * stderr per fit; NULL where the fit is NULL.
+
+    ``fits`` has one row per feature, so the quantiles are evaluated on the driver.
+    """
+    out = []
+    for r in fits.select("feature", "n", "slope", "intercept", "stderr").collect():
+        if r["slope"] is None:
+            out.append((r["feature"], None, None, None, None, None, r["n"]))
+            continue
+        t = t_quantile(1.0 - alpha / 2.0, r["n"] - 2)
+        out.append((r["feature"], t, r["slope"] - t * r["stderr"], r["slope"] + t * r["stderr"],
+                    r["slope"], r["intercept"], r["n"]))
+    schema = ("feature string, t double, lower double, upper double, slope double, "
+              "intercept double, n long")
+    return fits.sparkSession.createDataFrame(out, schema)
 
 
 def regression_band(intervals: DataFrame, data: DataFrame, points: int = 500) -> DataFrame:

@@ -15,9 +15,8 @@ from obsflow.functions.scalar import parse_compact_date, snap_to_levels
 from obsflow.operators.match import band_counts, nearest_valid_join
 from obsflow.plans.ingest import pigments
 from obsflow.presets import BOTTLE_MATCH_COLUMNS, MATCH_COLUMNS, PIGMENT_MATCH_COLUMNS, PRODUCTION_COLUMNS
-from obsflow.session import new_run_dir
+from obsflow.session import staged
 from obsflow.sources import tables
-from obsflow.sources.files import read_stage, write_stage
 
 _PRODUCTION_OUT = PRODUCTION_COLUMNS
 
@@ -69,10 +68,12 @@ def match_production(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the staged table as read back, so later steps start from materialised
     rows rather than the whole matching plan.
     """
-    matched = matched_table(spark, data_dir).withColumn(
-        "sample_year", F.year(parse_compact_date("yymmdd_in")))
-    path = write_stage(matched, new_run_dir(spark, "matched"), partition_by=["sample_year"])
-    return read_stage(spark, path).select(*_PRODUCTION_OUT, *MATCH_COLUMNS)
+    def build() -> DataFrame:
+        return matched_table(spark, data_dir).withColumn(
+            "sample_year", F.year(parse_compact_date("yymmdd_in")))
+
+    return (staged(spark, f"matched|{data_dir}", build, partition_by=["sample_year"])
+            .select(*_PRODUCTION_OUT, *MATCH_COLUMNS))
 
 
 def match_production_same_month(spark: SparkSession, data_dir: str) -> DataFrame:

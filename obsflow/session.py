@@ -35,3 +35,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(scratch_dir(spark))
     return df.checkpoint(eager=True)
+
+
+_STAGED: dict[tuple[str, str], str] = {}
+
+
+def staged(spark: SparkSession, key: str, build, partition_by: list[str] | None = None) -> DataFrame:
+    """Materialise ``build()`` once per session as parquet in the shared scratch folder.
+
+    Later calls with the same key in the same application read the written table
+    back, so a chain of jobs (matching, trimming, cleaning, holdouts) is computed
+    once and each later stage starts from stored rows with a short lineage.
+    """
+    app = spark.sparkContext.applicationId
+    path = _STAGED.get((app, key))
+    if path is None:
+        df = build()
+        path = new_run_dir(spark, key.split("|")[0])
+        w = df.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(path)
+        _STAGED[(app, key)] = path
+    return spark.read.parquet(path)
