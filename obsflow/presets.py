@@ -121,6 +121,8 @@ LINEAR_SPLIT_SEED = 42
 TREE_SPLIT_SEED = 0
 FOREST_SINGLE = dict(numTrees=300, maxDepth=30, featureSubsetStrategy="all")
 FOREST_REPEATED = dict(numTrees=500, maxDepth=30, featureSubsetStrategy="all")
+# The shallow forest whose first tree is inspected: depth 10, at least 70 rows per leaf.
+FOREST_SHALLOW = dict(numTrees=300, maxDepth=10, minInstancesPerNode=70, featureSubsetStrategy="all")
 BOOSTED = dict(maxIter=500, stepSize=0.1, maxDepth=10, subsamplingRate=0.6,
                featureSubsetStrategy="0.8", minInstancesPerNode=5, lossType="squared")
 # Concurrent model fits in repeated holdouts; each fit is itself distributed.
