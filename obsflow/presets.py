@@ -113,6 +113,11 @@ SEQUENCE_FEATURES = ["year", "month", "day", "sin_doy", "cos_doy", "depth", "tem
                      "no3", "po4", "poc", "pon", "bac"]
 SPLIT_TRAIN = 0.7
 SPLIT_VAL = 0.15
+# Ridge penalties tried on the validation windows by the linear sequence forecaster.
+SEQUENCE_RIDGE_GRID = [0.001, 0.01, 0.1, 1.0]
+# The boosted sequence forecaster.
+SEQUENCE_BOOSTED = dict(maxIter=50, stepSize=0.1, maxDepth=4, subsamplingRate=0.8,
+                        featureSubsetStrategy="0.5", minInstancesPerNode=5)
 
 # Model settings of the comparison study.
 RUNS = 10
