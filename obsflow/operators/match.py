@@ -82,6 +82,19 @@ def nearest_valid_join(anchors: DataFrame, candidates: DataFrame, *, anchor_id:
     """
     reduced = reduce_candidates(candidates, keys=keys, date=cand_date, depth=cand_depth,
                                 values=values, tie_break=tie_break)
+    return match_reduced(anchors, reduced, anchor_id=anchor_id, anchor_date=anchor_date,
+                         anchor_depth=anchor_depth, values=values, keys=keys, tie_break=tie_break,
+                         days=days, with_depth=with_depth)
+
+
+def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anchor_date: str,
+                  anchor_depth: str, values: Sequence[str], keys: Sequence[str] = (),
+                  tie_break: Sequence[str] = ("row_id",), days: int = 1,
+                  with_depth: bool = False) -> DataFrame:
+    """:func:`nearest_valid_join` against candidates already reduced by :func:`reduce_candidates`.
+
+    Reduced candidates can be stored once and matched by many anchor batches.
+    """
     a = (anchors
          .where(F.col(anchor_date).isNotNull() & F.col(anchor_depth).isNotNull())
          .select(F.col(anchor_id).alias("_aid"), *[F.col(k) for k in keys],

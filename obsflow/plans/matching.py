@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.scalar import parse_compact_date, snap_to_levels
-from obsflow.operators.match import band_counts, nearest_valid_join
+from obsflow.operators.match import band_counts, match_reduced, nearest_valid_join, reduce_candidates
 from obsflow.plans.ingest import pigments
 from obsflow.presets import BOTTLE_MATCH_COLUMNS, MATCH_COLUMNS, PIGMENT_MATCH_COLUMNS, PRODUCTION_COLUMNS
 from obsflow.session import staged
@@ -28,36 +28,61 @@ def _date_key(df: DataFrame, date_col: str, raw_col: str, same_month: bool) -> D
     return df.withColumn("_key", F.col(date_col))
 
 
-def match_sources(production: DataFrame, pigment_rows: DataFrame, bottle_rows: DataFrame,
-                  same_month: bool = False, with_depth: bool = False) -> DataFrame:
-    """Matched values keyed by production row_id (rows without a usable date or depth omitted).
+def reduce_sources(pigment_rows: DataFrame, bottle_rows: DataFrame,
+                   same_month: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Pigment and bottle candidates reduced to one row per station, date key and depth.
 
-    ``production`` needs row_id, station, yymmdd_in, sample_date and depth;
-    ``pigment_rows`` station, yyyymmdd, depth, chl, file and line_no;
-    ``bottle_rows`` station, yyyymmdd, sample_date, depth, row_id and the bottle columns,
-    all with missing values as NULL.
+    ``pigment_rows`` needs station, yyyymmdd, depth, chl, file and line_no;
+    ``bottle_rows`` station, yyyymmdd, sample_date, depth, row_id and the bottle
+    columns, all with missing values as NULL.
     """
-    anchors = _date_key(production.select("row_id", "station", "yymmdd_in", "sample_date", "depth"),
-                        "sample_date", "yymmdd_in", same_month)
     pig = pigment_rows.withColumn("sample_date", parse_compact_date("yyyymmdd"))
     pig = _date_key(pig, "sample_date", "yyyymmdd", same_month)
     bot = _date_key(bottle_rows, "sample_date", "yyyymmdd", same_month)
-    common = dict(anchor_id="row_id", anchor_date="_key", anchor_depth="depth", cand_date="_key",
-                  cand_depth="depth", keys=["station"], days=1, with_depth=with_depth)
-    chl = nearest_valid_join(anchors, pig, values=PIGMENT_MATCH_COLUMNS, tie_break=["file", "line_no"],
-                             **common)
-    bottle_vals = nearest_valid_join(anchors, bot, values=BOTTLE_MATCH_COLUMNS, tie_break=["row_id"],
-                                     **common)
+    common = dict(keys=["station"], date="_key", depth="depth")
+    return (reduce_candidates(pig, values=PIGMENT_MATCH_COLUMNS, tie_break=["file", "line_no"], **common),
+            reduce_candidates(bot, values=BOTTLE_MATCH_COLUMNS, tie_break=["row_id"], **common))
+
+
+def match_to_reduced(production: DataFrame, pig_reduced: DataFrame, bot_reduced: DataFrame,
+                     same_month: bool = False, with_depth: bool = False) -> DataFrame:
+    """Matched values keyed by production row_id, from reduced candidates.
+
+    ``production`` needs row_id, station, yymmdd_in, sample_date and depth.  Rows
+    without a usable date or depth are omitted; callers left-join the result.
+    """
+    anchors = _date_key(production.select("row_id", "station", "yymmdd_in", "sample_date", "depth"),
+                        "sample_date", "yymmdd_in", same_month)
+    common = dict(anchor_id="row_id", anchor_date="_key", anchor_depth="depth", keys=["station"], days=1,
+                  with_depth=with_depth)
+    chl = match_reduced(anchors, pig_reduced, values=PIGMENT_MATCH_COLUMNS, tie_break=["file", "line_no"],
+                        **common)
+    bottle_vals = match_reduced(anchors, bot_reduced, values=BOTTLE_MATCH_COLUMNS, tie_break=["row_id"],
+                                **common)
     return chl.join(bottle_vals, "row_id", "full")
 
 
+def match_sources(production: DataFrame, pigment_rows: DataFrame, bottle_rows: DataFrame,
+                  same_month: bool = False, with_depth: bool = False) -> DataFrame:
+    """Matched values keyed by production row_id (rows without a usable date or depth omitted)."""
+    pig_reduced, bot_reduced = reduce_sources(pigment_rows, bottle_rows, same_month)
+    return match_to_reduced(production, pig_reduced, bot_reduced, same_month, with_depth)
+
+
+def pigment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pigments(spark, data_dir).select("file", "line_no", "station", "yyyymmdd", "depth", "chl")
+
+
+def bottle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.bottle(spark, data_dir).select("row_id", "station", "yyyymmdd", "sample_date", "depth",
+                                                 *BOTTLE_MATCH_COLUMNS)
+
+
 def matched_table(spark: SparkSession, data_dir: str, same_month: bool = False) -> DataFrame:
     """Every production row (missing as NULL) with the thirteen matched columns."""
     prod = tables.production(spark, data_dir)
-    pig = pigments(spark, data_dir).select("file", "line_no", "station", "yyyymmdd", "depth", "chl")
-    bot = tables.bottle(spark, data_dir).select("row_id", "station", "yyyymmdd", "sample_date", "depth",
-                                                *BOTTLE_MATCH_COLUMNS)
-    matches = match_sources(prod, pig, bot, same_month=same_month)
+    matches = match_sources(prod, pigment_candidates(spark, data_dir), bottle_candidates(spark, data_dir),
+                            same_month=same_month)
     return (prod.join(matches, "row_id", "left")
             .select(*_PRODUCTION_OUT, *MATCH_COLUMNS))
 
@@ -107,7 +132,7 @@ def band_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_boundary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production rows and columns whose match differs between calendar-day and integer windows."""
-    cal = matched_table(spark, data_dir).select("row_id", *MATCH_COLUMNS)
+    cal = match_production(spark, data_dir).select("row_id", *MATCH_COLUMNS)
     same = match_production_same_month(spark, data_dir)
     pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(f"a.{c}").alias("calendar_value"),
                                F.col(f"b.{c}").alias("same_month_value")) for c in MATCH_COLUMNS])
@@ -118,7 +143,7 @@ def month_boundary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_depth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean matched temperature and pp per station and nominal depth level."""
-    m = matched_table(spark, data_dir)
+    m = match_production(spark, data_dir)
     d = parse_compact_date("yymmdd_in")
     series = (m.select("station", F.trunc(d, "month").alias("month_start"),
                        snap_to_levels(F.col("depth")).alias("level"), "temp", "pp")
