@@ -262,3 +262,28 @@ def table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
 def pp_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram of production pp from its minimum to its maximum."""
     return histogram(_production_pp(spark, data_dir), "pp", bins).select("bin", "lo", "hi", "rows")
+
+
+# DuckDB statement of the pp histogram: fifty equal bins, the maximum in the last.
+PP_HISTOGRAM_SQL = """
+with v as (select pp from production where pp is not null and not isnan(pp) and pp <> -999),
+     e as (select min(pp) as lo, max(pp) as hi from v),
+     c as (select least(cast(floor((pp - lo) / ((hi - lo) / 50)) as integer) + 1, 50) as bin, count(*) as n
+           from v, e group by 1)
+select g.bin, lo + (g.bin - 1) * (hi - lo) / 50 as lo,
+       case when g.bin = 50 then hi else lo + g.bin * (hi - lo) / 50 end as hi, coalesce(n, 0) as rows
+from range(1, 51) as g(bin) cross join e left join c on c.bin = g.bin
+"""
+
+SNAP_DEPTH_LEVELS_SQL = """
+with p as (select row_id, station, nullif(yymmdd_in, -999) as yymmdd_in, pp as raw_pp,
+                  case when depth = -999 or isnan(depth) then null else depth end as d from production),
+     s as (select *, case when abs(d - 1) <= 10 then 1.0 when abs(d - 20) <= 10 then 20.0
+                          when abs(d - 40) <= 10 then 40.0 when abs(d - 60) <= 10 then 60.0
+                          when abs(d - 80) <= 10 then 80.0 when abs(d - 100) <= 10 then 100.0
+                          when abs(d - 120) <= 10 then 120.0 when abs(d - 140) <= 10 then 140.0
+                          else d end as level from p)
+select row_id, station, yymmdd_in, level,
+       case when raw_pp = -999 or isnan(raw_pp) then null else raw_pp end as pp
+from s qualify row_number() over (partition by station, yymmdd_in, level order by row_id) = 1
+"""

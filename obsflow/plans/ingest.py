@@ -106,3 +106,58 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = tables.read_table(spark, data_dir, "production")
     bot = tables.read_table(spark, data_dir, "bottle")
     return per_year(prod, "yymmdd_in", "production").unionByName(per_year(bot, "yyyymmdd", "bottle"))
+
+
+def _null_counts_sql() -> str:
+    parts = []
+    for i, (c, kind) in enumerate([("row_id", "long"), ("id", "long"), ("station", "long"), ("yyyymmdd", "long"),
+                                   ("decy", "double"), ("time", "long"), ("latn", "double"), ("lonw", "double"),
+                                   ("qf", "double"), ("depth", "double")]
+                                  + [(v, "double") for v in BOTTLE_VARIABLES] + [("loaded_at", "ts")]):
+        nans = f"count(*) filter (where isnan({c}))" if kind == "double" else "0"
+        sent = "0" if kind == "ts" else f"count(*) filter (where {c} = -999)"
+        parts.append(f"select {i} as ord, '{c}' as column_name, count(*) as rows, "
+                     f"count(*) filter (where {c} is null) as nulls, {nans} as nans, {sent} as sentinels "
+                     f"from bottle")
+    body = "\nunion all ".join(parts)
+    return ("select column_name, rows, nulls, nans, sentinels, nulls + nans + sentinels as missing "
+            f"from ({body}) order by ord")
+
+
+# DuckDB statement of the bottle missing-value inventory, one branch per column.
+BOTTLE_NULL_COUNTS_SQL = _null_counts_sql()
+
+PRODUCTION_DISTINCT_DATES_SQL = """
+select station, case when yymmdd_in = -999 then null else yymmdd_in end as yymmdd_in,
+       count(*) as samples,
+       count(distinct case when depth = -999 or isnan(depth) then null else depth end) as depths
+from production group by 1, 2
+"""
+
+LATEST_BOTTLE_RECORDS_SQL = """
+select id, arg_max(row_id, (loaded_at, row_id)) as row_id, max(loaded_at) as loaded_at, count(*) as versions
+from bottle group by id
+"""
+
+LATE_ARRIVALS_SQL = """
+with p as (select try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as d, loaded_at from production),
+     b as (select try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as d, loaded_at from bottle)
+select 'production' as source, year(d) as year, count(*) as rows,
+       count(*) filter (where loaded_at > d + interval 365 day) as late from p where d is not null group by 2
+union all
+select 'bottle', year(d), count(*), count(*) filter (where loaded_at > d + interval 365 day)
+from b where d is not null group by 2
+"""
+
+PRODUCTION_CLEAN_TYPES_SQL = """
+select row_id,
+       cast(try_strptime(cast(nullif(yymmdd_in, -999) as varchar), '%Y%m%d') as date) as sample_date,
+       cast(try_strptime(cast(nullif(yymmdd_out, -999) as varchar), '%Y%m%d') as date) as end_date,
+       case when depth = -999 or isnan(depth) then null else depth end as depth,
+       case when prod_temp = -999 or isnan(prod_temp) then null else prod_temp end as prod_temp,
+       case when salt = -999 or isnan(salt) then null else salt end as salt,
+       case when pp = -999 or isnan(pp) then null else pp end as pp,
+       nullif(hhmm_in, -999) as hhmm_in,
+       case when qf = -999 or isnan(qf) then null else qf end as qf
+from production
+"""

@@ -155,3 +155,18 @@ def station_depth_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "station", F.regexp_replace("name", r"(?U)^\s+|\s+$", "").alias("name"))
     return (series.join(names, "station", "left")
             .select("station", "name", "month_start", "level", "samples", "mean_temp", "mean_pp"))
+
+
+# DuckDB statement of the band sizes: a correlated count over a calendar-day range.
+BAND_JOIN_PAIRS_SQL = """
+with p as (select row_id, station,
+                  cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d from production),
+     b as (select station, depth, temp,
+                  cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d from bottle)
+select p.row_id,
+       (select count(*) from b where b.station = p.station and b.d between p.d - 1 and p.d + 1) as pairs,
+       (select count(*) from b where b.station = p.station and b.d between p.d - 1 and p.d + 1
+          and b.temp is not null and not isnan(b.temp) and b.temp <> -999
+          and b.depth is not null and not isnan(b.depth) and b.depth <> -999) as valid_temp
+from p
+"""
