@@ -25,7 +25,7 @@ from obsflow.plans.matching import match_production
 from obsflow.presets import (CHAUVENET_ORDER, CHL_FLOOR, DEPTH_LEVELS, FEATURE_SETS, MAIN_STATION,
                              SEQUENCE_CHAUVENET_ORDER, SEQUENCE_CHL_SCREEN, SEQUENCE_FEATURE_SETS,
                              TRIM_ALIASES, TRIMMED_COLUMNS)
-from obsflow.session import new_run_dir, staged
+from obsflow.session import memo, new_run_dir, staged
 from obsflow.sources import tables
 from obsflow.sources.files import read_csv, write_csv
 
@@ -89,9 +89,8 @@ def _set_sets(base: DataFrame, columns: dict[str, list[str]], order: dict[str, l
 
 def _clean(spark: SparkSession, data_dir: str, variant: str):
     """Screened feature sets and step counts of one cleaning variant (memoised per session)."""
-    key = f"clean-{variant}|{data_dir}"
-    app = spark.sparkContext.applicationId
-    hit = _CLEANED.get((app, key))
+    key = ("clean", variant, data_dir)
+    hit = memo(spark).get(key)
     if hit is not None:
         return {s: spark.read.parquet(p) for s, p in hit[0].items()}, hit[1], hit[2]
     base = trimmed(spark, data_dir)
@@ -109,13 +108,10 @@ def _clean(spark: SparkSession, data_dir: str, variant: str):
         df = base.where(cond).select(*cols)
         paths[s] = new_run_dir(spark, f"set-{variant}-{s}")
         df.write.mode("overwrite").parquet(paths[s])
-    _CLEANED[(app, key)] = (paths, counts, total)
+    memo(spark)[key] = (paths, counts, total)
     return {s: spark.read.parquet(p) for s, p in paths.items()}, counts, total
 
 
-_CLEANED: dict[tuple[str, str], tuple[dict[str, str], dict[str, list[int]], int]] = {}
-
-
 def feature_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Cleaned sets A to D, each with row_id and its own columns."""
     return _clean(spark, data_dir, "main")[0]

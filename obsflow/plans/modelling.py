@@ -11,7 +11,6 @@ scratch folder and reused by the reports that read them.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -31,7 +30,7 @@ from obsflow.plans.cleaning import feature_set
 from obsflow.presets import (BOOSTED, FIT_PARALLELISM, FOREST_REPEATED, FOREST_SINGLE, FOREST_SHALLOW,
                              LABEL, LINEAR_SPLIT_SEED, RUNS, TEST_FRACTION, TREE_SPLIT_SEED,
                              linear_features, tree_features)
-from obsflow.session import new_run_dir, staged
+from obsflow.session import memo, new_run_dir, staged
 
 log = logging.getLogger(__name__)
 
@@ -58,20 +57,17 @@ def holdout_assignment(spark: SparkSession, data_dir: str, set_name: str = "C")
                   lambda: _assignment(rows, range(RUNS), TEST_FRACTION))
 
 
-_MODELS: dict[tuple[str, str], str] = {}
-
-
 def _single_split(spark: SparkSession, data_dir: str, model: str, set_name: str = "C"):
     """(fitted model, split rows) for one model's single seeded split, fitted once per session."""
     rows = with_split(feature_set(spark, data_dir, set_name), _seed_for(model), TEST_FRACTION)
-    key = (spark.sparkContext.applicationId, f"{model}-{set_name}|{data_dir}")
-    path = _MODELS.get(key)
+    key = ("model", model, set_name, data_dir)
+    path = memo(spark).get(key)
     if path is None:
         est = fitting.make_estimator(model, TREE_SPLIT_SEED, LABEL, **SINGLE_SETTINGS[model])
         m = fitting.fit(rows.where(F.col("split") == "train"), features_for(model, set_name), est)
         path = new_run_dir(spark, f"model-{model}")
         m.write().overwrite().save(path)
-        _MODELS[key] = path
+        memo(spark)[key] = path
         if model == "linear":
             lr = fitting.final_stage(m)
             log.info("linear fit: intercept %s, coefficients %s", lr.intercept,

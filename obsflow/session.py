@@ -37,7 +37,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_STAGED: dict[tuple[str, str], str] = {}
+_MEMO: dict[str, dict] = {}
+
+
+def memo(spark: SparkSession) -> dict:
+    """Per-application store of what was materialised, keyed by job and data folder."""
+    return _MEMO.setdefault(spark.sparkContext.applicationId, {})
+
+
+def forget_staged(spark: SparkSession) -> None:
+    """Drop the session's record of staged tables, so the next jobs recompute them."""
+    _MEMO.pop(spark.sparkContext.applicationId, None)
 
 
 def staged(spark: SparkSession, key: str, build, partition_by: list[str] | None = None) -> DataFrame:
@@ -47,8 +57,8 @@ def staged(spark: SparkSession, key: str, build, partition_by: list[str] | None
     back, so a chain of jobs (matching, trimming, cleaning, holdouts) is computed
     once and each later stage starts from stored rows with a short lineage.
     """
-    app = spark.sparkContext.applicationId
-    path = _STAGED.get((app, key))
+    store = memo(spark)
+    path = store.get(("staged", key))
     if path is None:
         df = build()
         path = new_run_dir(spark, key.split("|")[0])
@@ -56,5 +66,5 @@ def staged(spark: SparkSession, key: str, build, partition_by: list[str] | None
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        _STAGED[(app, key)] = path
+        store[("staged", key)] = path
     return spark.read.parquet(path)
