@@ -167,3 +167,20 @@ def align_ahead(df: DataFrame, pos: str, cols: Sequence[str], steps: int) -> Dat
     return df.join(ahead, pos, "left")
 
 
+
+
+def score_windows(windows: DataFrame, make_predict_fn, length: int, width: int,
+                  features: str = "features", batch_size: int = 256, name: str = "prediction") -> DataFrame:
+    """Apply an already trained sequence model to every window, in Arrow batches.
+
+    ``make_predict_fn`` is called once per Python worker and returns a function from
+    a NumPy array of shape (batch, length * width) to one prediction per row; it may
+    reshape to (batch, length, width) for a recurrent network.  Windows are
+    flattened JVM-side, so only the model's own work runs in Python.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    udf = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
+                            input_tensor_shapes=[[length * width]])
+    return windows.withColumn(name, udf(F.flatten(F.col(features))))

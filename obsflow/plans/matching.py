@@ -170,3 +170,38 @@ select p.row_id,
           and b.depth is not null and not isnan(b.depth) and b.depth <> -999) as valid_temp
 from p
 """
+
+
+def _clean_sql(col: str) -> str:
+    return f"case when {col} = -999 or isnan({col}) then null else {col} end"
+
+
+def _nearest_sql(source: str, col: str, ties: str) -> str:
+    return (f"(select {col} from {source} s where s.station = p.station and s.d between p.d - 1 and p.d + 1 "
+            f"and p.depth is not null and s.depth is not null and s.{col} is not null "
+            f"order by abs(s.depth - p.depth), {ties} limit 1) as {col}")
+
+
+def _match_production_sql() -> str:
+    bottle_cols = ", ".join(f"{_clean_sql(c)} as {c}" for c in BOTTLE_MATCH_COLUMNS)
+    picks = [_nearest_sql("pg", "chl", "s.file, s.line_no")]
+    picks += [_nearest_sql("b", c, "s.row_id") for c in BOTTLE_MATCH_COLUMNS]
+    return f"""
+with p as (select row_id, station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
+                  {_clean_sql("depth")} as depth from production),
+     b as (select row_id, station, cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d,
+                  {_clean_sql("depth")} as depth, {bottle_cols} from bottle),
+     t as (select file, line_no, regexp_extract_all(split_part(line, '/', 1), '[^ \\t]+') as tok
+           from pigment_lines where line_no > 51),
+     raw as (select file, line_no, cast(regexp_extract(file, 'station_([0-9]+)', 1) as bigint) as station,
+                    try_cast(tok[2] as bigint) as ymd, try_cast(tok[8] as double) as depth,
+                    try_cast(tok[24] as double) as chl from t where len(tok) > 0),
+     pg as (select file, line_no, station,
+                   cast(try_strptime(cast(nullif(ymd, -999) as varchar), '%Y%m%d') as date) as d,
+                   {_clean_sql("depth")} as depth, {_clean_sql("chl")} as chl from raw)
+select p.row_id, {", ".join(picks)}
+from p"""
+
+
+# DuckDB statement of the matching: for each column, a correlated nearest-depth pick.
+MATCH_PRODUCTION_SQL = _match_production_sql()

@@ -158,8 +158,9 @@ def residuals(spark: SparkSession, data_dir: str, model: str, set_name: str = "C
 
 
 def run_scores(spark: SparkSession, data_dir: str, model: str, set_name: str = "C") -> DataFrame:
-    """Per-run n_test, RMSE, R2 and negative-prediction share of a repeated holdout."""
-    return scores(residuals(spark, data_dir, model, set_name), by=["model", "feature_set", "run"])
+    """Per-run n_test, RMSE, R2 and negative-prediction share of a repeated holdout (written once)."""
+    return staged(spark, f"scores-{model}-{set_name}|{data_dir}",
+                  lambda: scores(residuals(spark, data_dir, model, set_name), by=["model", "feature_set", "run"]))
 
 
 def linear_repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from obsflow.plans import cleaning, ingest, matching
+from obsflow.presets import MATCH_COLUMNS
 
 CASES = [
     ("bottle_null_counts", ingest.bottle_null_counts, ingest.BOTTLE_NULL_COUNTS_SQL),
@@ -15,6 +16,8 @@ CASES = [
     ("band_join_pairs", matching.band_join_pairs, matching.BAND_JOIN_PAIRS_SQL),
     ("pp_histogram", cleaning.pp_histogram, cleaning.PP_HISTOGRAM_SQL),
     ("snap_depth_levels", cleaning.snap_depth_levels, cleaning.SNAP_DEPTH_LEVELS_SQL),
+    ("match_production", lambda spark, d: matching.match_production(spark, d).select("row_id", *MATCH_COLUMNS),
+     matching.MATCH_PRODUCTION_SQL),
 ]
 
 
@@ -36,7 +39,7 @@ def test_against_duckdb(spark, name, job, sql, scale):
     if not os.path.isdir(d):
         pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
-    for t in ("production", "bottle"):
+    for t in ("production", "bottle", "pigment_lines"):
         con.execute(f"create view {t} as select * from read_parquet('{d}/{t}.parquet')")
     want = con.execute(sql).fetchall()
     got = [tuple(r) for r in job(spark, d).collect()]

@@ -56,3 +56,20 @@ def test_holdout_exact_disjoint_and_stable(spark):
     for run in range(3):
         test = [r.row_id for r in a if r.run == run and r.split == "test"]
         assert len(test) == 21 and len({r.row_id for r in a if r.run == run}) == 101
+
+
+def test_score_windows_applies_model_per_batch(spark):
+    from obsflow.operators.sequence import score_windows
+
+    df = spark.range(300).select(F.col("id").alias("pos"), F.col("id").cast("double").alias("f"),
+                                 F.col("id").cast("double").alias("y"))
+    windows = sliding_sequences(df, "pos", ["f"], "y", 4)
+
+    def make_predict_fn():
+        # A stand-in for a trained network: the mean of the window.
+        def predict(x):
+            return x.mean(axis=1)
+        return predict
+
+    got = score_windows(windows, make_predict_fn, length=4, width=1).collect()
+    assert len(got) == 296 and all(abs(r.prediction - (r.pos + 1.5)) < 1e-9 for r in got)
