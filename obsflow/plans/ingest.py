@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from obsflow.functions.scalar import parse_compact_date, unit_label
 from obsflow.operators.clean import sentinel_to_null
 from obsflow.operators.stats import column_stats, null_counts
-from obsflow.presets import BOTTLE_VARIABLES, LABELLED_VARIABLES
+from obsflow.presets import (BOTTLE_VARIABLES, LABELLED_VARIABLES, PIGMENT_FIELDS, PIGMENT_LONG_FIELDS,
+                             PIGMENT_PREAMBLE_LINES)
 from obsflow.session import new_run_dir
 from obsflow.sources import tables
 from obsflow.sources.files import read_stage, write_stage
@@ -161,3 +162,49 @@ select row_id,
        case when qf = -999 or isnan(qf) then null else qf end as qf
 from production
 """
+
+
+def _pigment_field_sql(index: int, name: str) -> str:
+    raw = f"tok[{index + 1}]"
+    if name in PIGMENT_LONG_FIELDS:
+        return f"case when try_cast({raw} as bigint) <> -999 then try_cast({raw} as bigint) end as {name}"
+    v = f"try_cast({raw} as double)"
+    return f"case when not isnan({v}) and {v} <> -999 then {v} end as {name}"
+
+
+def _pigment_rows_sql() -> str:
+    fields = ",\n       ".join(_pigment_field_sql(i, f) for i, f in enumerate(PIGMENT_FIELDS))
+    return f"""
+with t as (select file, line_no, regexp_extract_all(split_part(line, '/', 1), '[^ \\t]+') as tok
+           from pigment_lines where line_no > {PIGMENT_PREAMBLE_LINES}),
+     k as (select * from t where len(tok) > 0)
+select file, line_no, cast(regexp_extract(file, 'station_([0-9]+)', 1) as bigint) as station,
+       row_number() over (partition by file order by line_no) - 1 as pos,
+       {fields}
+from k"""
+
+
+# DuckDB statement of the pigment parse: strip remarks, split on blanks and tabs, type by position.
+INGEST_PIGMENT_TEXT_SQL = _pigment_rows_sql()
+
+# DuckDB statement of the per-file top five kept lines.
+FIRST_ROWS_SQL = f"""
+select file, pos, id, yyyymmdd, depth, chl from ({INGEST_PIGMENT_TEXT_SQL}) where pos < 5
+"""
+
+
+def _column_stats_sql() -> str:
+    parts = []
+    for v in BOTTLE_VARIABLES:
+        x = f"case when {v} = -999 or isnan({v}) then null else {v} end"
+        parts.append(f"select '{v}' as variable, count({x}) as n, avg({x}) as mean, stddev_pop({x}) as sd, "
+                     f"min({x}) as min, max({x}) as max from bottle")
+    body = "\nunion all ".join(parts)
+    return f"""
+select s.variable, case when u.unit is null then s.variable else s.variable || ' (' || u.unit || ')' end as label,
+       s.n, s.mean, s.sd, s.min, s.max
+from ({body}) s left join variable_units u on u.name = s.variable"""
+
+
+# DuckDB statement of the bottle column statistics, one branch per variable.
+BOTTLE_COLUMN_STATS_SQL = _column_stats_sql()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.scalar import parse_compact_date, snap_to_levels
 from obsflow.operators.match import band_counts, match_reduced, nearest_valid_join, reduce_candidates
-from obsflow.plans.ingest import pigments
-from obsflow.presets import BOTTLE_MATCH_COLUMNS, MATCH_COLUMNS, PIGMENT_MATCH_COLUMNS, PRODUCTION_COLUMNS
+from obsflow.plans.ingest import INGEST_PIGMENT_TEXT_SQL, pigments
+from obsflow.presets import (BOTTLE_MATCH_COLUMNS, DEPTH_LEVEL_TOLERANCE, DEPTH_LEVELS, MATCH_COLUMNS,
+                             PIGMENT_MATCH_COLUMNS, PRODUCTION_COLUMNS)
 from obsflow.session import staged
 from obsflow.sources import tables
 
@@ -205,3 +206,43 @@ from p"""
 
 # DuckDB statement of the matching: for each column, a correlated nearest-depth pick.
 MATCH_PRODUCTION_SQL = _match_production_sql()
+
+
+def _nearest_chl_sql() -> str:
+    return f"""
+with p as (select row_id, station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
+                  {_clean_sql("depth")} as depth from production),
+     pg as (select file, line_no, station, cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d,
+                   depth, chl from ({INGEST_PIGMENT_TEXT_SQL}))
+select p.row_id, m.chl, m.depth as chl_depth, m.gap as depth_gap
+from p left join lateral (
+    select s.chl, s.depth, abs(s.depth - p.depth) as gap from pg s
+    where s.station = p.station and s.d between p.d - 1 and p.d + 1
+      and p.depth is not null and s.depth is not null and s.chl is not null
+    order by abs(s.depth - p.depth), s.file, s.line_no limit 1) m on true"""
+
+
+# DuckDB statement of the nearest chlorophyll pick, a lateral top-1 per production row.
+NEAREST_CHL_MATCH_SQL = _nearest_chl_sql()
+
+
+def _station_depth_series_sql() -> str:
+    levels = " ".join(f"when abs(depth - {lv}) <= {DEPTH_LEVEL_TOLERANCE} then {lv}" for lv in DEPTH_LEVELS)
+    temp = _nearest_sql("b", "temp", "s.row_id")
+    return f"""
+with p as (select row_id, station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
+                  {_clean_sql("depth")} as depth, {_clean_sql("pp")} as pp from production),
+     b as (select row_id, station, cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d,
+                  {_clean_sql("depth")} as depth, {_clean_sql("temp")} as temp from bottle),
+     m as (select p.station, p.d, p.depth, p.pp, {temp} from p),
+     s as (select station, cast(date_trunc('month', d) as date) as month_start,
+                  case {levels} else depth end as level, temp, pp from m where d is not null),
+     g as (select station, month_start, level, count(*) as samples, avg(temp) as mean_temp,
+                  avg(pp) as mean_pp from s group by 1, 2, 3)
+select g.station, regexp_replace(st.name, '^[\\s\\x{{0B}}\\x{{85}}\\pZ]+|[\\s\\x{{0B}}\\x{{85}}\\pZ]+$', '', 'g') as name,
+       g.month_start, g.level, g.samples, g.mean_temp, g.mean_pp
+from g left join stations st on st.station = g.station"""
+
+
+# DuckDB statement of the monthly station and level series over the nearest-temp match.
+STATION_DEPTH_SERIES_SQL = _station_depth_series_sql()

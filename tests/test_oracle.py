@@ -18,17 +18,31 @@ CASES = [
     ("snap_depth_levels", cleaning.snap_depth_levels, cleaning.SNAP_DEPTH_LEVELS_SQL),
     ("match_production", lambda spark, d: matching.match_production(spark, d).select("row_id", *MATCH_COLUMNS),
      matching.MATCH_PRODUCTION_SQL),
+    ("ingest_pigment_text", ingest.ingest_pigment_text, ingest.INGEST_PIGMENT_TEXT_SQL),
+    ("first_rows", ingest.first_rows, ingest.FIRST_ROWS_SQL),
+    ("bottle_column_stats", ingest.bottle_column_stats, ingest.BOTTLE_COLUMN_STATS_SQL),
+    ("nearest_chl_match", matching.nearest_chl_match, matching.NEAREST_CHL_MATCH_SQL),
+    ("station_depth_series", matching.station_depth_series, matching.STATION_DEPTH_SERIES_SQL),
 ]
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    return v
+def _sort_key(row):
+    # Floats enter the sort key at six significant digits, so rounding noise does not reorder rows.
+    return repr(tuple(f"{v:.6g}" if isinstance(v, float) else v for v in row))
 
 
-def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(got, want):
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), (g, w)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
@@ -39,8 +53,8 @@ def test_against_duckdb(spark, name, job, sql, scale):
     if not os.path.isdir(d):
         pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
-    for t in ("production", "bottle", "pigment_lines"):
+    for t in ("production", "bottle", "pigment_lines", "stations", "variable_units"):
         con.execute(f"create view {t} as select * from read_parquet('{d}/{t}.parquet')")
     want = con.execute(sql).fetchall()
     got = [tuple(r) for r in job(spark, d).collect()]
-    assert _rows(got) == _rows(want)
+    assert_same_rows(got, [tuple(r) for r in want])
