@@ -21,7 +21,7 @@ from obsflow.functions.scalar import (abs_zscore, calendar_parts, cyclical_encod
 from obsflow.operators.clean import (chauvenet_each, chauvenet_grouped, chauvenet_sets,
                                      coerce_numeric, keep_first)
 from obsflow.operators.stats import histogram
-from obsflow.plans.matching import match_production
+from obsflow.plans.matching import MATCH_PRODUCTION_SQL, match_production
 from obsflow.presets import (CHAUVENET_ORDER, CHL_FLOOR, DEPTH_LEVELS, FEATURE_SETS, MAIN_STATION,
                              SEQUENCE_CHAUVENET_ORDER, SEQUENCE_CHL_SCREEN, SEQUENCE_FEATURE_SETS,
                              TRIM_ALIASES, TRIMMED_COLUMNS)
@@ -283,3 +283,19 @@ select row_id, station, yymmdd_in, level,
        case when raw_pp = -999 or isnan(raw_pp) then null else raw_pp end as pp
 from s qualify row_number() over (partition by station, yymmdd_in, level order by row_id) = 1
 """
+
+
+def _trim_matched_sql() -> str:
+    return f"""
+with m as ({MATCH_PRODUCTION_SQL}),
+     p as (select row_id, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
+                  case when depth = -999 or isnan(depth) then null else depth end as depth,
+                  case when pp = -999 or isnan(pp) then null else pp end as pp from production)
+select p.row_id, p.d as yymmdd, cast(dayofyear(p.d) as integer) as day_of_year, p.depth, m.chl, m.temp, m.sal,
+       m.o2, m.no3, m.po4, m.poc, m.pon, m.pop, m.toc, m.tn as ton, m.tdp as top, m.bact as bac, p.pp,
+       cast(year(p.d) as integer) as year, cast(month(p.d) as integer) as month, cast(day(p.d) as integer) as day
+from p join m on m.row_id = p.row_id"""
+
+
+# DuckDB statement of the trimmed table: the matched columns with calendar parts and aliases.
+TRIM_MATCHED_SQL = _trim_matched_sql()

@@ -22,6 +22,7 @@ CASES = [
     ("first_rows", ingest.first_rows, ingest.FIRST_ROWS_SQL),
     ("bottle_column_stats", ingest.bottle_column_stats, ingest.BOTTLE_COLUMN_STATS_SQL),
     ("nearest_chl_match", matching.nearest_chl_match, matching.NEAREST_CHL_MATCH_SQL),
+    ("trim_matched", cleaning.trim_matched, cleaning.TRIM_MATCHED_SQL),
     ("station_depth_series", matching.station_depth_series, matching.STATION_DEPTH_SERIES_SQL),
 ]
 
