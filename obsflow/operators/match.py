@@ -21,7 +21,7 @@ Plan shape (no nested-loop join, no all-pairs step):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,11 +89,14 @@ def nearest_valid_join(anchors: DataFrame, candidates: DataFrame, *, anchor_id:
 
 def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anchor_date: str,
                   anchor_depth: str, values: Sequence[str], keys: Sequence[str] = (),
-                  tie_break: Sequence[str] = ("row_id",), days: int = 1,
+                  tie_break: Sequence[str] | Mapping[str, Sequence[str]] = ("row_id",), days: int = 1,
                   with_depth: bool = False) -> DataFrame:
     """:func:`nearest_valid_join` against candidates already reduced by :func:`reduce_candidates`.
 
     Reduced candidates can be stored once and matched by many anchor batches.
+    Reduced tables of several sources can be unioned (``allowMissingColumns``) and
+    matched in one join and one aggregate; ``tie_break`` then maps each value column
+    to its own source's tie-break columns.
     """
     a = (anchors
          .where(F.col(anchor_date).isNotNull() & F.col(anchor_depth).isNotNull())
@@ -106,7 +109,7 @@ def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anc
     aggs = []
     for v in values:
         cand = F.col(f"_v_{v}")
-        ties = [cand[t] for t in tie_break]
+        ties = [cand[t] for t in (tie_break[v] if isinstance(tie_break, Mapping) else tie_break)]
         order = F.when(cand.isNotNull(), F.struct(gap, *ties))
         aggs.append(F.min_by(F.struct(cand["v"].alias("v"), F.col("_cdepth").alias("d"),
                                       gap.alias("g")), order).alias(f"_m_{v}"))

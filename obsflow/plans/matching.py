@@ -56,11 +56,12 @@ def match_to_reduced(production: DataFrame, pig_reduced: DataFrame, bot_reduced:
                         "sample_date", "yymmdd_in", same_month)
     common = dict(anchor_id="row_id", anchor_date="_key", anchor_depth="depth", keys=["station"], days=1,
                   with_depth=with_depth)
-    chl = match_reduced(anchors, pig_reduced, values=PIGMENT_MATCH_COLUMNS, tie_break=["file", "line_no"],
-                        **common)
-    bottle_vals = match_reduced(anchors, bot_reduced, values=BOTTLE_MATCH_COLUMNS, tie_break=["row_id"],
-                                **common)
-    return chl.join(bottle_vals, "row_id", "full")
+    # Both sources in one band join and one aggregate; each column ranks ties in its own file order.
+    both = pig_reduced.unionByName(bot_reduced, allowMissingColumns=True)
+    ties = {**{c: ["file", "line_no"] for c in PIGMENT_MATCH_COLUMNS},
+            **{c: ["row_id"] for c in BOTTLE_MATCH_COLUMNS}}
+    return match_reduced(anchors, both, values=[*PIGMENT_MATCH_COLUMNS, *BOTTLE_MATCH_COLUMNS], tie_break=ties,
+                         **common)
 
 
 def match_sources(production: DataFrame, pigment_rows: DataFrame, bottle_rows: DataFrame,
