@@ -82,10 +82,18 @@ def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def equal_width_bins(value: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Bin 1..bins of equal width from lo to hi, the maximum in the last bin; all in 1 if lo = hi."""
-    width = (hi - lo) / F.lit(float(bins))
-    b = F.floor((value - lo) / width).cast("int") + F.lit(1)
+def equal_width_bins(value: Column, lo: Column, hi: Column, bins: int, by_fraction: bool = False) -> Column:
+    """Bin 1..bins of equal width from lo to hi, the maximum in the last bin; all in 1 if lo = hi.
+
+    The bin is floor((value - lo) / width) + 1 with width = (hi - lo) / bins, or with
+    ``by_fraction`` floor(bins * (value - lo) / (hi - lo)) + 1; the two round
+    differently for values on a bin edge.
+    """
+    if by_fraction:
+        b = F.floor(F.lit(float(bins)) * (value - lo) / (hi - lo)).cast("int") + F.lit(1)
+    else:
+        width = (hi - lo) / F.lit(float(bins))
+        b = F.floor((value - lo) / width).cast("int") + F.lit(1)
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(b, F.lit(1)), F.lit(bins)))
 
 
@@ -169,7 +177,7 @@ def pairwise_bins(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFra
                    *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(cols)]).withColumn("_g", F.lit(0))
     # A single row of edges, joined to every row by broadcast on a constant key.
     binned = df.withColumn("_g", F.lit(0)).join(F.broadcast(edges), "_g").select(*[
-        equal_width_bins(F.col(c), F.col(f"_lo{i}"), F.col(f"_hi{i}"), bins).alias(f"_b{i}")
+        equal_width_bins(F.col(c), F.col(f"_lo{i}"), F.col(f"_hi{i}"), bins, by_fraction=True).alias(f"_b{i}")
         for i, c in enumerate(cols)])
     pairs = [F.struct(F.lit(cols[i]).alias("var_a"), F.lit(cols[j]).alias("var_b"),
                       F.col(f"_b{i}").alias("bin_a"), F.col(f"_b{j}").alias("bin_b"))
