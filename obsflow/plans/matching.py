@@ -179,28 +179,38 @@ def _clean_sql(col: str) -> str:
 
 
 def _nearest_sql(source: str, col: str, ties: str) -> str:
-    return (f"(select {col} from {source} s where s.station = p.station and s.d between p.d - 1 and p.d + 1 "
+    return (f"(select {col} from {source} s where s.station = p.station and s.k between p.k - 1 and p.k + 1 "
             f"and p.depth is not null and s.depth is not null and s.{col} is not null "
             f"order by abs(s.depth - p.depth), {ties} limit 1) as {col}")
 
 
-def _match_production_sql() -> str:
+def _band_key_sql(date: str, raw: str, same_month: bool) -> str:
+    """The band key: the calendar date, or the raw yyyymmdd integer where it is a calendar date."""
+    return f"case when {date} is not null then {raw} end" if same_month else date
+
+
+def _match_production_sql(same_month: bool = False) -> str:
     bottle_cols = ", ".join(f"{_clean_sql(c)} as {c}" for c in BOTTLE_MATCH_COLUMNS)
     picks = [_nearest_sql("pg", "chl", "s.file, s.line_no")]
     picks += [_nearest_sql("b", c, "s.row_id") for c in BOTTLE_MATCH_COLUMNS]
     return f"""
-with p as (select row_id, station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
-                  {_clean_sql("depth")} as depth from production),
-     b as (select row_id, station, cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d,
-                  {_clean_sql("depth")} as depth, {bottle_cols} from bottle),
+with p0 as (select row_id, station, yymmdd_in,
+                   cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
+                   {_clean_sql("depth")} as depth from production),
+     p as (select *, {_band_key_sql("d", "yymmdd_in", same_month)} as k from p0),
+     b0 as (select row_id, station, yyyymmdd,
+                   cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d,
+                   {_clean_sql("depth")} as depth, {bottle_cols} from bottle),
+     b as (select *, {_band_key_sql("d", "yyyymmdd", same_month)} as k from b0),
      t as (select file, line_no, regexp_extract_all(split_part(line, '/', 1), '[^ \\t]+') as tok
            from pigment_lines where line_no > 51),
      raw as (select file, line_no, cast(regexp_extract(file, 'station_([0-9]+)', 1) as bigint) as station,
                     try_cast(tok[2] as bigint) as ymd, try_cast(tok[8] as double) as depth,
                     try_cast(tok[24] as double) as chl from t where len(tok) > 0),
-     pg as (select file, line_no, station,
-                   cast(try_strptime(cast(nullif(ymd, -999) as varchar), '%Y%m%d') as date) as d,
-                   {_clean_sql("depth")} as depth, {_clean_sql("chl")} as chl from raw)
+     pg0 as (select file, line_no, station, ymd,
+                    cast(try_strptime(cast(nullif(ymd, -999) as varchar), '%Y%m%d') as date) as d,
+                    {_clean_sql("depth")} as depth, {_clean_sql("chl")} as chl from raw),
+     pg as (select *, {_band_key_sql("d", "ymd", same_month)} as k from pg0)
 select p.row_id, {", ".join(picks)}
 from p"""
 
@@ -208,6 +218,9 @@ from p"""
 # DuckDB statement of the matching: for each column, a correlated nearest-depth pick.
 MATCH_PRODUCTION_SQL = _match_production_sql()
 
+# The same with the one-day window as integer arithmetic on yyyymmdd.
+MATCH_PRODUCTION_SAME_MONTH_SQL = _match_production_sql(same_month=True)
+
 
 def _nearest_chl_sql() -> str:
     return f"""

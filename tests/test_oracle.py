@@ -18,6 +18,8 @@ CASES = [
     ("snap_depth_levels", cleaning.snap_depth_levels, cleaning.SNAP_DEPTH_LEVELS_SQL),
     ("match_production", lambda spark, d: matching.match_production(spark, d).select("row_id", *MATCH_COLUMNS),
      matching.MATCH_PRODUCTION_SQL),
+    ("match_production_same_month", matching.match_production_same_month,
+     matching.MATCH_PRODUCTION_SAME_MONTH_SQL),
     ("ingest_pigment_text", ingest.ingest_pigment_text, ingest.INGEST_PIGMENT_TEXT_SQL),
     ("first_rows", ingest.first_rows, ingest.FIRST_ROWS_SQL),
     ("bottle_column_stats", ingest.bottle_column_stats, ingest.BOTTLE_COLUMN_STATS_SQL),
