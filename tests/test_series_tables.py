@@ -128,3 +128,45 @@ def test_pairwise_bins(spark, sf01, tables):
     got = {(r["var_a"], r["var_b"], r["bin_a"], r["bin_b"]): r["rows"]
            for r in statistics.pairwise_bins(spark, sf01).collect()}
     assert got == want
+
+
+def test_correlations(spark, sf01, tables):
+    a = tables["A"]
+    cols = ["depth", "chl", "temp", "sal", "o2", "no3", "po4", "poc", "pon", "pop", "toc", "ton", "top", "bac"]
+    got = {(r["var_a"], r["var_b"]): r["corr"] for r in statistics.correlation_matrix(spark, sf01).collect()}
+    assert len(got) == len(cols) ** 2
+    for va in cols:
+        for vb in cols:
+            x, y = a[va].to_numpy(dtype=float), a[vb].to_numpy(dtype=float)
+            if x.std() == 0 or y.std() == 0:
+                assert got[(va, vb)] is None
+                continue
+            r = float(np.corrcoef(x, y)[0, 1])
+            frac = r * 100 - math.floor(r * 100)
+            if abs(frac - 0.5) > 1e-6:
+                assert got[(va, vb)] == pytest.approx(float(np.rint(r * 100) / 100), abs=1e-12), (va, vb)
+            assert got[(va, vb)] == got[(vb, va)]
+
+
+def test_slope_intervals_and_band(spark, sf01, tables):
+    a = tables["A"]
+    fits = {r["feature"]: r for r in statistics.univariate_regressions(spark, sf01).collect()}
+    intervals = {r["feature"]: r for r in statistics.slope_intervals(spark, sf01).collect()}
+    band = statistics.regression_band(spark, sf01).toPandas()
+    for f, fit in fits.items():
+        iv = intervals[f]
+        if fit["slope"] is None:
+            assert iv["lower"] is None and iv["upper"] is None
+            assert (band["feature"] == f).sum() == 0
+            continue
+        assert abs(_t_two_sided(iv["t"], fit["n"] - 2) - 0.05) < 1e-7
+        assert iv["lower"] == pytest.approx(fit["slope"] - iv["t"] * fit["stderr"], rel=1e-12, abs=1e-15)
+        assert iv["upper"] == pytest.approx(fit["slope"] + iv["t"] * fit["stderr"], rel=1e-12, abs=1e-15)
+        b = band[band["feature"] == f].sort_values("i")
+        lo, hi = float(a[f].min()), float(a[f].max())
+        x = lo + np.arange(500) * (hi - lo) / 499
+        assert list(b["i"]) == list(range(500))
+        assert np.allclose(b["x"], x, rtol=1e-12, atol=1e-12)
+        assert np.allclose(b["fit"], fit["intercept"] + fit["slope"] * x, rtol=1e-9, atol=1e-9)
+        assert np.allclose(b["low"], fit["intercept"] + iv["lower"] * x, rtol=1e-9, atol=1e-9)
+        assert np.allclose(b["high"], fit["intercept"] + iv["upper"] * x, rtol=1e-9, atol=1e-9)
