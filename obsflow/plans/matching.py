@@ -243,17 +243,21 @@ NEAREST_CHL_MATCH_SQL = _nearest_chl_sql()
 def _station_depth_series_sql() -> str:
     levels = " ".join(f"when abs(depth - {lv}) <= {DEPTH_LEVEL_TOLERANCE} then {lv}" for lv in DEPTH_LEVELS)
     temp = _nearest_sql("b", "temp", "s.row_id")
+    # Unicode white space: the ASCII class, vertical tab, next line and the separator category.
+    space = r"[\s\x{0B}\x{85}\pZ]"
     return f"""
-with p as (select row_id, station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
+with p0 as (select row_id, station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
                   {_clean_sql("depth")} as depth, {_clean_sql("pp")} as pp from production),
-     b as (select row_id, station, cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d,
+     p as (select *, d as k from p0),
+     b0 as (select row_id, station, cast(try_strptime(cast(yyyymmdd as varchar), '%Y%m%d') as date) as d,
                   {_clean_sql("depth")} as depth, {_clean_sql("temp")} as temp from bottle),
+     b as (select *, d as k from b0),
      m as (select p.station, p.d, p.depth, p.pp, {temp} from p),
      s as (select station, cast(date_trunc('month', d) as date) as month_start,
                   case {levels} else depth end as level, temp, pp from m where d is not null),
      g as (select station, month_start, level, count(*) as samples, avg(temp) as mean_temp,
                   avg(pp) as mean_pp from s group by 1, 2, 3)
-select g.station, regexp_replace(st.name, '^[\\s\\x{{0B}}\\x{{85}}\\pZ]+|[\\s\\x{{0B}}\\x{{85}}\\pZ]+$', '', 'g') as name,
+select g.station, regexp_replace(st.name, '^{space}+|{space}+$', '', 'g') as name,
        g.month_start, g.level, g.samples, g.mean_temp, g.mean_pp
 from g left join stations st on st.station = g.station"""
 
