@@ -22,7 +22,7 @@ from obsflow.models import fit as fitting
 from obsflow.models.evaluate import metric_summary as _metric_summary
 from obsflow.models.evaluate import negative_share as _negative_share
 from obsflow.models.evaluate import period_bias, run_period_matrix, scores
-from obsflow.models.holdout import repeated_holdout
+from obsflow.models.holdout import repeated_holdout, repeated_holdout_linear
 from obsflow.models.split import holdout_assignment as _assignment
 from obsflow.models.split import with_split
 from obsflow.operators.stats import histogram, kernel_density
@@ -148,6 +148,10 @@ def residuals(spark: SparkSession, data_dir: str, model: str, set_name: str = "C
         data = feature_set(spark, data_dir, set_name)
         assignment = holdout_assignment(spark, data_dir, set_name)
         settings = MODEL_SETTINGS[model]
+        if model == "linear":
+            return repeated_holdout_linear(
+                data, assignment, features_for(model, set_name), new_run_dir(spark, f"holdout-{model}-{set_name}"),
+                label=LABEL, model=model, feature_set=set_name, keep=["month"])
         return repeated_holdout(
             data, assignment, features_for(model, set_name),
             lambda run: fitting.make_estimator(model, run, LABEL, **settings),
