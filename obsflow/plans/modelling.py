@@ -23,6 +23,7 @@ from obsflow.models.evaluate import metric_summary as _metric_summary
 from obsflow.models.evaluate import negative_share as _negative_share
 from obsflow.models.evaluate import period_bias, run_period_matrix, scores
 from obsflow.models.holdout import repeated_holdout, repeated_holdout_linear
+from obsflow.models.least_squares import fit_by_group
 from obsflow.models.split import holdout_assignment as _assignment
 from obsflow.models.split import with_split
 from obsflow.operators.stats import histogram, kernel_density
@@ -94,6 +95,22 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting.coefficients(spark, m, features_for("linear", "C"))
 
 
+def linear_run_coefficients(spark: SparkSession, data_dir: str, set_name: str = "C") -> DataFrame:
+    """Intercept and coefficients of every repeated-holdout linear run, one row per run and term.
+
+    Shows how much the fitted line moves between the ten splits; all runs come from
+    one grouped aggregate over the training rows.
+    """
+    feats = features_for("linear", set_name)
+    train = (feature_set(spark, data_dir, set_name)
+             .join(holdout_assignment(spark, data_dir, set_name), "row_id")
+             .where(F.col("split") == "train"))
+    coefs = fit_by_group(train, ["run"], feats, LABEL)
+    terms = F.array(*[F.struct(F.lit(t).alias("term"), F.col(f"`{t}`").alias("coefficient"))
+                      for t in ["intercept", *feats]])
+    return coefs.select(F.col("run").cast("int").alias("run"), F.inline(terms))
+
+
 def forest_single_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest of 300 deep trees on set C, scored on a seeded test fifth."""
     return _single_scored(spark, data_dir, "forest")

@@ -33,6 +33,7 @@ def linear_runs(spark, sf01, set_c):
         pred = np.column_stack([np.ones(len(test)), test[LINEAR].to_numpy(dtype=float)]) @ coef
         runs[int(run)] = pd.DataFrame({"row_id": test.index, "month": test["month"].to_numpy(),
                                        "actual": test["pp"].to_numpy(dtype=float), "prediction": pred})
+        runs[int(run)].attrs["coef"] = coef
     return runs
 
 
@@ -116,3 +117,12 @@ def test_profile_grid(spark, sf01):
         if name in got[day].asDict():
             pp = g["pp"].iloc[0]
             assert got[day][name] == (0.0 if pd.isna(pp) else pp)
+
+
+def test_run_coefficients(spark, sf01, linear_runs):
+    got = modelling.linear_run_coefficients(spark, sf01).toPandas()
+    assert sorted(got["run"].unique()) == list(range(10))
+    for run, t in linear_runs.items():
+        g = got[got["run"] == run].set_index("term")["coefficient"]
+        assert list(g.index) == ["intercept", *LINEAR]
+        assert np.allclose(g.to_numpy(), t.attrs["coef"], rtol=1e-6, atol=1e-9)
