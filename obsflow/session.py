@@ -62,6 +62,11 @@ def staged(spark: SparkSession, key: str, build, partition_by: list[str] | None
     if path is None:
         df = build()
         path = new_run_dir(spark, key.split("|")[0])
+        if partition_by:
+            # Rebalance on the partition columns: adaptive execution coalesces small and splits
+            # skewed partitions, so each value gets a few files of the advisory size rather than
+            # one small file per task and value.
+            df = df.hint("rebalance", *partition_by)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -22,6 +22,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Persist a table as parquet, optionally partitioned (for pruning on read)."""
+    if partition_by:
+        # Rebalanced on the partition columns, so each value is written as a few files of the
+        # advisory size (skewed values split, small ones coalesced) instead of one per task.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -40,7 +40,8 @@ def stage_reference(pigment_rows: DataFrame, bottle_rows: DataFrame, path: str)
     out = []
     for name, reduced in zip(("pigments", "bottle"), reduce_sources(pigment_rows, bottle_rows)):
         target = f"{path}/{name}"
-        reduced.withColumn("_year", F.year("_band")).write.mode("overwrite").partitionBy("_year").parquet(target)
+        (reduced.withColumn("_year", F.year("_band")).hint("rebalance", "_year")
+         .write.mode("overwrite").partitionBy("_year").parquet(target))
         out.append(spark.read.parquet(target))
     return out[0], out[1]
 

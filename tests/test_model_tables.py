@@ -21,8 +21,8 @@ def set_c(spark, sf01):
 
 
 @pytest.fixture(scope="module")
-def linear_runs(spark, sf01, set_c):
-    """Per run: test row ids, residuals and months, refitted with numpy least squares."""
+def linear_fits(spark, sf01, set_c):
+    """Per run: (test rows with actual and predicted pp, coefficients), refitted with numpy least squares."""
     assign = modelling.holdout_assignment(spark, sf01).toPandas()
     runs = {}
     for run, g in assign.groupby("run"):
@@ -31,12 +31,16 @@ def linear_runs(spark, sf01, set_c):
         x = np.column_stack([np.ones(len(train)), train[LINEAR].to_numpy(dtype=float)])
         coef, *_ = np.linalg.lstsq(x, train["pp"].to_numpy(dtype=float), rcond=None)
         pred = np.column_stack([np.ones(len(test)), test[LINEAR].to_numpy(dtype=float)]) @ coef
-        runs[int(run)] = pd.DataFrame({"row_id": test.index, "month": test["month"].to_numpy(),
-                                       "actual": test["pp"].to_numpy(dtype=float), "prediction": pred})
-        runs[int(run)].attrs["coef"] = coef
+        runs[int(run)] = (pd.DataFrame({"row_id": test.index, "month": test["month"].to_numpy(),
+                                        "actual": test["pp"].to_numpy(dtype=float), "prediction": pred}), coef)
     return runs
 
 
+@pytest.fixture(scope="module")
+def linear_runs(linear_fits):
+    return {run: t for run, (t, _) in linear_fits.items()}
+
+
 def test_holdout_sizes(spark, sf01, set_c):
     assign = modelling.holdout_assignment(spark, sf01).toPandas()
     n = len(set_c)
@@ -119,10 +123,10 @@ def test_profile_grid(spark, sf01):
             assert got[day][name] == (0.0 if pd.isna(pp) else pp)
 
 
-def test_run_coefficients(spark, sf01, linear_runs):
+def test_run_coefficients(spark, sf01, linear_fits):
     got = modelling.linear_run_coefficients(spark, sf01).toPandas()
     assert sorted(got["run"].unique()) == list(range(10))
-    for run, t in linear_runs.items():
+    for run, (_, coef) in linear_fits.items():
         g = got[got["run"] == run].set_index("term")["coefficient"]
         assert list(g.index) == ["intercept", *LINEAR]
-        assert np.allclose(g.to_numpy(), t.attrs["coef"], rtol=1e-6, atol=1e-9)
+        assert np.allclose(g.to_numpy(), coef, rtol=1e-6, atol=1e-9)
