@@ -187,7 +187,7 @@ def chauvenet_each_variable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pp_outlier_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per production row: z, normal tail probability, Chauvenet limit and the verdict."""
+    """Per production row: z, normal tail probability, Chauvenet limit and the outlier flag."""
     p = _production_pp(spark, data_dir)
     s = p.agg(F.count(F.lit(1)).alias("n"), F.avg("pp").alias("mean"),
               F.stddev_pop("pp").alias("sd")).first()
