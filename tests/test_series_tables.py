@@ -170,3 +170,17 @@ def test_slope_intervals_and_band(spark, sf01, tables):
         assert np.allclose(b["fit"], fit["intercept"] + fit["slope"] * x, rtol=1e-9, atol=1e-9)
         assert np.allclose(b["low"], fit["intercept"] + iv["lower"] * x, rtol=1e-9, atol=1e-9)
         assert np.allclose(b["high"], fit["intercept"] + iv["upper"] * x, rtol=1e-9, atol=1e-9)
+
+
+def test_minmax_scaling(spark, sf01, tables):
+    c = tables["C"]
+    n, length = len(c), 100
+    train = c[c["pos"] < math.floor(0.7 * (n - length)) + length]
+    got = sequences.minmax_scaled_features(spark, sf01).toPandas()
+    for v in sequences.SCALED_VARIABLES:
+        lo, hi = float(train[v].min()), float(train[v].max())
+        span = hi - lo if hi != lo else 1.0
+        g = got[got["variable"] == v].set_index("row_id").loc[c["row_id"]]
+        x = c[v].to_numpy(dtype=float)
+        assert np.allclose(g["value"].to_numpy(dtype=float), x, rtol=0, atol=0)
+        assert np.allclose(g["scaled"].to_numpy(dtype=float), (x - lo) / span, rtol=1e-12, atol=1e-12), v
