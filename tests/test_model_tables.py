@@ -130,3 +130,25 @@ def test_run_coefficients(spark, sf01, linear_fits):
         g = got[got["run"] == run].set_index("term")["coefficient"]
         assert list(g.index) == ["intercept", *LINEAR]
         assert np.allclose(g.to_numpy(), coef, rtol=1e-6, atol=1e-9)
+
+
+def test_table_equality(spark, sf01):
+    sets = cleaning.feature_sets(spark, sf01)
+    frames = {k: v.toPandas() for k, v in sets.items()}
+
+    def same(a, b):
+        if list(a.columns) != list(b.columns):
+            return False
+        key = list(a.columns)
+        return a.sort_values(key).reset_index(drop=True).equals(b.sort_values(key).reset_index(drop=True))
+
+    got = {(r["set_a"], r["set_b"]): r["equal"] for r in cleaning.table_equality(spark, sf01).collect()}
+    assert got == {(a, b): same(frames[a], frames[b]) for a in frames for b in frames}
+
+
+def test_unit_labels(spark, sf01):
+    from obsflow.plans import ingest
+    from obsflow.presets import LABELLED_VARIABLES
+    units = pd.read_parquet(f"{sf01}/variable_units.parquet").set_index("name")["unit"]
+    got = [(r["name"], r["label"]) for r in ingest.variable_unit_labels(spark, sf01).collect()]
+    assert got == [(n, f"{n} ({units[n]})" if n in units.index else n) for n in LABELLED_VARIABLES]
