@@ -9,18 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import quality
-from obsflow.session import new_run_dir
+from obsflow.llm import minhash, quality
+from obsflow.llm.storage import stored
 from obsflow.sources.tables import read_table
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back: later steps start from files."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document, whether it fails the base rules, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -29,3 +22,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         df.withColumn("row", F.col("row").dropFields("text")), "quality"))
     return judged.select("row.doc_id", "counts.words.n_words", "counts.words.word_chars", "counts.marks.n_symbols",
                          "counts.lines.n_dup_lines", "counts.words.n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near copies of every document, from two-word shingles at similarity 0.8."""
+    found = minhash.near_duplicates(read_table(spark, data_dir, "documents"), width=2)
+    return found.withColumnRenamed("id", "doc_id")
