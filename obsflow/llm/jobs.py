@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import minhash, quality
+from obsflow.llm import minhash, phrases, quality
 from obsflow.llm.storage import stored
 from obsflow.sources.tables import read_table
 
@@ -28,3 +28,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near copies of every document, from two-word shingles at similarity 0.8."""
     found = minhash.near_duplicates(read_table(spark, data_dir, "documents"), width=2)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in ten-word phrases of benchmark items, and those items."""
+    index = stored(phrases.build_index(read_table(spark, data_dir, "documents")), "index")
+    found = phrases.find_phrases(index, read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
+    hit = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m.start, m.end - 1))))
+    return found.select(F.col("id").alias("doc_id"), "n_words", F.size(hit).cast("long").alias("n_hit"),
+                        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (F.size("matches") > 0).alias("contaminated"), "matches")
