@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from obsflow.llm.graph import connected_components
-from obsflow.llm.storage import stored
+from obsflow.llm.storage import select_ids, stored
 from obsflow.llm.words import SPACED, join_hashes, mix, split_words, text_slices
 
 #: Two texts of similarity 0.8 share no band with probability (1 - 0.8 ** 4) ** 32 = 5e-8.
@@ -190,9 +190,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .select("id", "n_shingles", F.explode("bands").alias("band")))
     heads = single.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
     members = stored(single.join(heads, "band").select("head", "id", "n_shingles").distinct(), "members")
-    met = members.select("id").distinct()
-    sets = stored(shingle_sets(docs.join(met.withColumnRenamed("id", "met_id"), F.col(doc_id) == F.col("met_id"), "left_semi"),
-                               doc_id, text, width).distinct(), "sets")
+    met = select_ids(docs.select(doc_id, text), doc_id, members.select("id"))
+    sets = stored(shingle_sets(met, doc_id, text, width).distinct(), "sets")
     links = stored(_confirmed(members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(),
                               sets, percent), "confirmed")
     more = stored(_links_of_strays(members, sets, stored(connected_components(links), "components"), percent, block), "strays")
@@ -207,5 +206,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents whose component holds a smaller id."""
-    gone = near_duplicates(docs, doc_id, **options).where("not kept").select(F.col("id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col(doc_id) == F.col("gone_id"), "left_anti")
+    gone = stored(near_duplicates(docs, doc_id, **options).where("not kept").select("id"), "copies")
+    return select_ids(docs, doc_id, gone, keep=False)
