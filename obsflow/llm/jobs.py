@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import minhash, phrases, quality
+from obsflow.llm import minhash, phrases, pseudonyms, quality, shards, urls
 from obsflow.llm.storage import stored
 from obsflow.sources.tables import read_table
 
@@ -39,3 +39,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", F.size(hit).cast("long").alias("n_hit"),
                         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+#: Session setting that holds the secret key of pseudonyms.
+KEY_SETTING = "spark.obsflow.pseudonym.key"
+#: URL rules of the crawl: what is known to be wanted and unwanted.
+URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
+             ("net/fr/", "block"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced under the key in KEY_SETTING (a trial key if unset)."""
+    docs = read_table(spark, data_dir, "documents")
+    return pseudonyms.pseudonymise(docs, spark.conf.get(KEY_SETTING, "trial key"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each crawled page by its URL, and the rule or score that says so."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard (of eight, near equal in bytes) and place within it of every document."""
+    placed = shards.assign_shards(read_table(spark, data_dir, "documents"), 8)
+    return placed.select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "tokens")
