@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import minhash, phrases, pseudonyms, quality, shards, urls
+from obsflow.llm import language_model, minhash, phrases, pseudonyms, quality, shards, urls
 from obsflow.llm.storage import stored
 from obsflow.sources.tables import read_table
 
@@ -64,3 +64,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = shards.assign_shards(read_table(spark, data_dir, "documents"), 8)
     return placed.select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them, dealt by id."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score")
