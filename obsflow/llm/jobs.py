@@ -6,10 +6,12 @@ quality), ``pages`` (page_id, url, html).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import language_model, minhash, phrases, pseudonyms, quality, shards, urls
+from obsflow.llm import language_model, minhash, phrases, pieces, pseudonyms, quality, shards, urls
 from obsflow.llm.storage import stored
 from obsflow.sources.tables import read_table
 
@@ -74,3 +76,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(docs, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"), "score")
+
+
+def read_piece_model(path: str | None = None) -> bytes:
+    """A SentencePiece model file; by default the byte-fallback model in the folder TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the very same text."""
+    model = read_piece_model(model_path)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode(pieces.encode(docs, model), model)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+                          (F.col("decoded") == F.col("text")).alias("same_text"))
