@@ -27,7 +27,7 @@ from obsflow.llm.words import SPACED, join_hashes, mix, split_words, text_slices
 
 START, END = mix(np.arange(1, 3, dtype=np.uint64))
 #: Text bytes for each part of the model, and pairs that a task gathers before it passes them on.
-PART_BYTES, HELD_PAIRS = 16 << 20, 2_000_000
+PART_BYTES, HELD_PAIRS = 8 << 20, 1_000_000
 BLOCKS = "part int, first binary, second binary, n binary, m binary"
 
 
