@@ -8,8 +8,8 @@ weight in the tropical semiring (weights add along a path, the minimum is taken
 In unigram models a piece weighs its negative score.  Byte-pair models choose by the order of merges
 instead: there a step from one piece to the next costs nothing if merging the two pieces' characters
 gives these two pieces again, and infinitely much otherwise.  A path is the model's own encoding
-exactly if all its steps are free, and every prefix has one such path, so one best arc per position
-is enough here too.
+exactly if all its steps are free.  Every prefix has just one such path, so the first free path found
+to the end is the shortest, and one last piece per position is enough to find it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ SPACE = "▁"
 NORMAL, BYTE, UNUSED = 1, 6, 5
 UNIGRAM, BPE = 1, 2
 #: Segments whose encoding a worker remembers before it starts anew, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 64
+REMEMBERED, REMEMBERED_CHARS = 500_000, 64
 #: Weight of a byte sequence in unigram models, beyond that of any piece.
 FALLBACK_WEIGHT = 1e4
 
@@ -100,12 +101,28 @@ class Transducer:
             for c in text:
                 node = node.setdefault(c, {})
             node[""] = text
-        # No piece leads from a letter to a space, so texts fall apart there.
-        whole = any(re.search(f"[^{SPACE}]{SPACE}", text) for text in self.ids)
-        self.segments = re.compile(r"(?s).+" if whole else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        self.segments = self._segment_pattern()
         self.free: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
+    def _segment_pattern(self) -> re.Pattern:
+        """Segments that no piece reaches across, so that each can be encoded, and remembered, alone.
+
+        Texts fall apart before spaces, and between letters and other characters.  Characters that
+        some piece joins to the other kind (such as a raised two before a full stop) change sides.
+        """
+        if any(re.search(f"[^{SPACE}]{SPACE}", text) for text in self.ids):
+            return re.compile("(?s).+")
+        joined: set[str] = set()
+        while True:
+            listed = re.escape("".join(sorted(joined)))
+            letter, other = f"[^\\W\\d_{listed}]", f"(?:[^\\w{SPACE}]|[\\d_{listed}])"
+            mixed = re.compile(f"(?<={other})({letter})|({letter})(?={other})")
+            found = {c for text in self.ids for pair in mixed.findall(text) for c in pair if c}
+            if not found:
+                return re.compile(f"{SPACE}+(?:{letter}+|{other}+)?|{letter}+|{other}+")
+            joined |= found
+
     def _merged(self, text: str) -> list[str]:
         """Characters of a short text merged in the order of the model's scores, leftmost first."""
         parts = list(text)
@@ -117,44 +134,66 @@ class Transducer:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def _is_free(self, before: str, piece: str) -> bool:
-        step = (before, piece)
-        if step not in self.free:
-            if len(self.free) > 4 * REMEMBERED:
-                self.free.clear()
-            self.free[step] = self._merged(before + piece) == ([before, piece] if before else [piece])
-        return self.free[step]
+        if len(self.free) > REMEMBERED:
+            self.free.clear()
+        free = self.free[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
+        return free
+
+    def _arcs(self, text: str, start: int) -> list[str]:
+        """What leads on from a position: its pieces by length, or a character without a piece."""
+        node, end, size, arcs = self.tree, start, len(text), []
+        while end < size:
+            node = node.get(text[end])
+            if node is None:
+                break
+            end += 1
+            if "" in node:
+                arcs.append(node[""])
+        return arcs if text[start] in self.ids else [text[start], *arcs]
 
     def shortest_path(self, text: str) -> list[str]:
         """Pieces, and characters without a piece, along the path of least weight through ``text``."""
-        cost = [0.0] + [math.inf] * len(text)
-        last = [""] * (len(text) + 1)
-        for start in range(len(text)):
-            if cost[start] == math.inf:
-                continue
-            node, end = self.tree, start
-            arcs = [] if text[start] in self.ids else [(start + 1, text[start])]
-            while end < len(text) and (node := node.get(text[end])) is not None:
-                end += 1
-                if "" in node:
-                    arcs.append((end, node[""]))
-            for end, piece in arcs:
-                if self.merges:
-                    if cost[end] == math.inf and self._is_free(last[start], piece):
-                        cost[end], last[end] = 0.0, piece
-                elif (total := cost[start] + self.weight.get(piece, FALLBACK_WEIGHT)) < cost[end]:
-                    cost[end], last[end] = total, piece
+        last = self._free_path(text) if self.merges else self._lightest_path(text)
         path, at = [], len(text)
         while at:
             path.append(last[at])
             at -= len(last[at])
         return path[::-1]
 
+    def _free_path(self, text: str) -> dict[int, str]:
+        """Last pieces at the positions reached by free steps, longest pieces first, up to the end.
+
+        Only one free path leads to any position, so none is visited twice.
+        """
+        last, size, free = {0: ""}, len(text), self.free
+        open_steps = [(0, "", piece) for piece in self._arcs(text, 0)]
+        while size not in last:
+            start, before, piece = open_steps.pop()
+            known = free.get((before, piece))
+            if known or known is None and self._is_free(before, piece):
+                end = start + len(piece)
+                last[end] = piece
+                if end < size:
+                    open_steps += [(end, piece, following) for following in self._arcs(text, end)]
+        return last
+
+    def _lightest_path(self, text: str) -> list[str]:
+        """Last piece of the lightest path to every position."""
+        cost = [0.0] + [math.inf] * len(text)
+        last = [""] * (len(text) + 1)
+        for start in range(len(text)):
+            for piece in self._arcs(text, start) if cost[start] < math.inf else ():
+                end, total = start + len(piece), cost[start] + self.weight.get(piece, FALLBACK_WEIGHT)
+                if total < cost[end]:
+                    cost[end], last[end] = total, piece
+        return last
+
     def _segment_ids(self, segment: str) -> bytes:
         ids: list[int] = []
         for piece in self.shortest_path(segment):
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        packed = np.array(ids, np.int32).tobytes()
+        packed = array("i", ids).tobytes()
         if len(segment) <= REMEMBERED_CHARS:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
@@ -174,6 +213,17 @@ class Transducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+_COMPILED: dict[bytes, Transducer] = {}
+
+
+def compiled(model: bytes) -> Transducer:
+    """The transducer of ``model``; a worker keeps the latest one, with what it remembers, for later tasks."""
+    if model not in _COMPILED:
+        _COMPILED.clear()
+        _COMPILED[model] = Transducer(model)
+    return _COMPILED[model]
+
+
 def _per_text(docs: DataFrame, source: str, into: str, kind, model: bytes, convert) -> DataFrame:
     """``docs`` with column ``into`` made from ``source`` by ``convert(transducer, array)``."""
     fields = [f for f in docs.schema.fields if f.name.lower() != into.lower()]
@@ -183,7 +233,7 @@ def _per_text(docs: DataFrame, source: str, into: str, kind, model: bytes, conve
     at = names.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model)
+        transducer = compiled(model)
         for batch in batches:
             for row, part in _parts(batch.column(at)):
                 yield pa.record_batch([*(batch.column(k).slice(row, len(part)) for k in kept), convert(transducer, part)], schema.names)
