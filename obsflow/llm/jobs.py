@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import language_model, minhash, phrases, pieces, pseudonyms, quality, shards, urls
+from obsflow.llm import language_model, minhash, phrases, pieces, pseudonyms, quality, shards, urls, warc
 from obsflow.llm.storage import stored
+from obsflow.session import new_run_dir
 from obsflow.sources.tables import read_table
 
 
@@ -91,3 +92,12 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
     decoded = pieces.decode(pieces.encode(docs, model), model)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
                           (F.col("decoded") == F.col("text")).alias("same_text"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every crawled page to WARC archives in the checkpoint folder and list what they hold."""
+    path = new_run_dir(spark, "archives")
+    warc.write_pages(read_table(spark, data_dir, "pages"), path)
+    records = warc.read_records(spark, path)
+    return records.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"), "uri")
