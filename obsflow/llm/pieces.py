@@ -270,6 +270,8 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "piece_ids", into: str =
     Encoding loses one thing: the character U+2581 itself comes back as a space.
     """
     def convert(transducer: Transducer, lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else transducer.decode(x) for x in lists.to_pylist()], pa.string())
+        ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+        return pa.array([transducer.decode(ids[a:b].tolist()) if known else None
+                         for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())], pa.string())
 
     return _per_text(encoded, ids, into, StringType(), model, convert)
