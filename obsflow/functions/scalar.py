@@ -106,11 +106,15 @@ def round_significant(c, digits: int = 3) -> Column:
     applies to the decimal digits shown.
     """
     x = _col(c).cast("double")
+    # Below 1e-250 the power of ten that scales a value would overflow, so those are lifted first.
+    tiny = F.abs(x) < F.lit(1e-250)
+    lift = F.when(tiny, F.lit(1e200)).otherwise(F.lit(1.0))
+    x = x * lift
     k = F.floor(F.log10(F.abs(x))) - F.lit(digits - 1)
     up = F.pow(F.lit(10.0), k)
     down = F.pow(F.lit(10.0), -k)
     rounded = F.when(k >= 0, F.rint(x / up) * up).otherwise(F.rint(x * down) / down)
-    return F.when(x.isNull(), F.lit(None).cast("double")).when(x == 0, F.lit(0.0)).otherwise(rounded)
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(x == 0, F.lit(0.0)).otherwise(rounded / lift)
 
 
 def snap_to_levels(c, levels=DEPTH_LEVELS, tolerance: float = DEPTH_LEVEL_TOLERANCE) -> Column:

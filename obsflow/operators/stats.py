@@ -127,14 +127,15 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, by: Sequence[str]
     h = sample SD * n^(-1/5).  Each value contributes to every grid point through an
     in-row array, summed by a grouped aggregate with map-side combining, so the
     work is linear in rows and no join pairs rows with rows.  ``scaled`` multiplies
-    the density by n * (max - min) / hist_bins to overlay a histogram.
+    the density by n * (max - min) / hist_bins to overlay a histogram.  A group whose
+    values are all equal has no bandwidth, so its densities are NULL.
     """
     x = F.col(col)
     out_by = list(by)
     present, by = _grouped(df.where(x.isNotNull() & ~F.isnan(x)), by)
     stats = present.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias("_lo"),
                                      F.max(x).alias("_hi"), F.stddev_samp(x).alias("_sd"))
-    stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+    stats = stats.withColumn("_h", F.nullif(F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)), F.lit(0.0)))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
     joined = present.join(F.broadcast(stats), by)
     norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
