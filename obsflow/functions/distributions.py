@@ -9,6 +9,7 @@ JVM.  The Student t helpers are plain Python for the few aggregated rows of a fi
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from statistics import NormalDist
 
 from pyspark.sql import Column
@@ -33,86 +34,56 @@ def chauvenet_limit(n: int, tails: int = 1) -> float | None:
     return -_STD_NORMAL.inv_cdf(p)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
+@lru_cache(maxsize=1024)
+def _area_beyond(t: float, df: float) -> float:
+    """Area under Student's curve from ``t`` >= 0 on, divided by the curve's height at ``t``.
 
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    With u = t + s the curve falls from 1 as (1 + (2ts + s^2) / (df + t^2)) ^ (-(df + 1) / 2).  The
+    substitution s = scale * exp(pi/2 * sinh(y)) makes the integrand vanish double-exponentially at
+    both ends, so an even sum over y converges to full precision.
+    """
+    spread = df + t * t
+    scale = spread / ((df + 1.0) * max(t, 1.0))
+    step, total = 1.0 / 32.0, 0.0
+    for k in range(-144, 145):
+        y = k * step
+        s = scale * math.exp(0.5 * math.pi * math.sinh(y))
+        fall = math.exp(-0.5 * (df + 1.0) * math.log1p(s * (2.0 * t + s) / spread))
+        total += fall * s * math.cosh(y)
+    return 0.5 * math.pi * step * total
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:
-    """Two-sided p-value of a Student t statistic."""
+    """Two-sided p-value of a Student t statistic.
+
+    The share of the area beyond |t|; as both areas come from one integral, no gamma functions of
+    large arguments cancel and the value stays exact for any number of rows.
+    """
     if t is None or df is None or df <= 0 or math.isnan(t):
         return None
-    if math.isinf(t):
+    t = abs(t)
+    if math.isinf(t * t):
         return 0.0
-    return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
-
-
-def t_cdf(t: float, df: float) -> float:
-    tail = 0.5 * regularized_beta(df / (df + t * t), df / 2.0, 0.5)
-    return 1.0 - tail if t >= 0 else tail
+    height = math.exp(-0.5 * (df + 1.0) * math.log1p(t * t / df))
+    return height * _area_beyond(t, df) / _area_beyond(0.0, df)
 
 
 def t_quantile(q: float, df: float) -> float | None:
-    """Quantile of Student t with ``df`` degrees of freedom, by bisection on the CDF."""
+    """Quantile of Student t with ``df`` degrees of freedom, by bisection on the p-value."""
     if df is None or df <= 0 or not (0.0 < q < 1.0):
         return None
-    if q == 0.5:
-        return 0.0
     if q < 0.5:
         return -t_quantile(1.0 - q, df)
-    lo, hi = 0.0, 1.0
-    while t_cdf(hi, df) < q:
-        hi *= 2.0
-        if hi > 1e12:
-            return math.inf
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < q:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, hi):
+    beyond = 2.0 * (1.0 - q)
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, df) > beyond:
+        low, high = high, 2.0 * high
+    while high - low > 1e-15 * high:
+        middle = 0.5 * (low + high)
+        if middle in (low, high):
             break
-    return 0.5 * (lo + hi)
+        low, high = (middle, high) if t_two_sided_p(middle, df) > beyond else (low, middle)
+    return 0.5 * (low + high) if q > 0.5 else 0.0
 
 
 # Coefficients of Wichura's algorithm AS241 (PPND16), Applied Statistics 37 (1988),

@@ -63,3 +63,11 @@ def test_student_t_table_values():
     assert abs(t_quantile(0.975, 10) - 2.228139) < 1e-6
     assert abs(t_two_sided_p(2.228139, 10) - 0.05) < 1e-6
     assert math.isclose(t_two_sided_p(0.0, 7), 1.0)
+
+
+def test_student_t_matches_closed_forms_and_the_normal_limit():
+    assert math.isclose(t_two_sided_p(1e6, 1), 2 / math.pi * math.atan(1e-6), rel_tol=1e-12)
+    assert math.isclose(t_two_sided_p(2.0, 2), 1 - 2 / math.sqrt(6), rel_tol=1e-12)
+    assert math.isclose(t_two_sided_p(1.96, 1e10), math.erfc(1.96 / math.sqrt(2)), rel_tol=1e-8)
+    assert 0 < t_two_sided_p(37.0, 1e10) < 1e-290
+    assert math.isclose(t_quantile(0.025, 1), -12.706204736432095, rel_tol=1e-9)
