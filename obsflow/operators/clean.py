@@ -114,17 +114,19 @@ def chauvenet_sequential(df: DataFrame, cols: Sequence[str], tails: int = 1,
     return out, counts
 
 
-def chauvenet_grouped(df: DataFrame, col: str, by: Sequence[str], tails: int = 1) -> DataFrame:
+def chauvenet_grouped(df: DataFrame, col: str, by: Sequence[str], tails: int = 1, salts: int = 32) -> DataFrame:
     """Chauvenet within groups; n is the group's row count, missing values included.
 
-    Group statistics are one aggregate (a row per group); the limit for each group's n
-    is evaluated on that small table and joined back on the group keys.
+    Group statistics are one aggregate (a row per group).  They are repeated ``salts`` times for the
+    join back, which spreads the rows of a large group over as many tasks.
     """
     x = F.col(col)
     stats = (df.groupBy(*by)
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_sd"))
-             .withColumn("_limit", chauvenet_limit_col(F.col("_n"), tails)))
-    joined = df.join(stats, on=list(by), how="inner")
+             .withColumn("_limit", chauvenet_limit_col(F.col("_n"), tails))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int"))
+    joined = salted.join(stats, on=[*by, "_salt"], how="inner").drop("_salt")
     keep = x.isNotNull() & (
         (F.col("_sd") == 0) | (F.abs(x - F.col("_mean")) <= F.col("_limit") * F.col("_sd")))
     return joined.where(keep)
@@ -133,20 +135,18 @@ def chauvenet_grouped(df: DataFrame, col: str, by: Sequence[str], tails: int = 1
 def chauvenet_each(df: DataFrame, cols: Sequence[str], keep: Sequence[str], tails: int = 1) -> DataFrame:
     """Screen each variable independently over its present values.
 
-    Unpivots to (variable, value), takes statistics per variable in one aggregate,
-    and keeps the rows whose value passes.  Output: keep columns, variable, value.
+    One aggregate takes the statistics of all variables; their limits are literals of the scan that
+    unpivots the passing values, so no row is shuffled.  Output: keep columns, variable, value.
     """
-    long = (df.select(*keep, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("value")) for c in cols])))
-        .where(F.col("value").isNotNull()))
-    stats = (long.groupBy("variable")
-             .agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_mean"),
-                  F.stddev_pop("value").alias("_sd"))
-             .withColumn("_limit", chauvenet_limit_col(F.col("_n"), tails)))
-    v = F.col("value")
-    return (long.join(stats, "variable")
-            .where((F.col("_sd") == 0) | (F.abs(v - F.col("_mean")) <= F.col("_limit") * F.col("_sd")))
-            .drop("_n", "_mean", "_sd", "_limit"))
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}")]
+    s = df.agg(*aggs).first()
+    passing = [F.when(chauvenet_predicate(c, s[f"_m{i}"], s[f"_s{i}"], chauvenet_limit(s[f"_n{i}"], tails)),
+                      F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("value")))
+               for i, c in enumerate(cols)]
+    return df.select(*keep, F.inline(F.array_compact(F.array(*passing))))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: str = "row_id") -> DataFrame:

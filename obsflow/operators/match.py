@@ -12,18 +12,19 @@ Plan shape (no nested-loop join, no all-pairs step):
    column its first valid value in tie-break order.  This is a grouped aggregate with
    map-side combining, so a hot station or day is pre-aggregated before any shuffle,
    and the join side per key is bounded by the number of distinct depths.
-2. Each anchor is exploded into the 2*days+1 dates of its band, turning the range
-   condition into an equi-join on (keys, date) that plans as a hash or sort-merge
-   join; adaptive execution splits skewed keys.
-3. One aggregate per anchor row picks, for every column at once, the candidate with
-   the smallest (|depth difference|, tie-break) among those valid for that column.
+2. Each anchor is exploded into the 2*days+1 dates of its band and sorted among the
+   candidates of its keys and date by depth.  The last valid value above it and the
+   first below it are carried along, so the work is that of the sort, however many
+   candidates share a date.
+3. One aggregate per anchor row picks, for every column at once, the smallest
+   (|depth difference|, tie-break) among these two candidates of each date.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,20 +101,29 @@ def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anc
     """
     a = (anchors
          .where(F.col(anchor_date).isNotNull() & F.col(anchor_depth).isNotNull())
-         .select(F.col(anchor_id).alias("_aid"), *[F.col(k) for k in keys],
-                 F.col(anchor_depth).alias("_adepth"),
-                 F.explode(band_dates(anchor_date, days, anchors.schema[anchor_date].dataType))
-                 .alias("_band")))
-    joined = a.join(reduced, on=[*keys, "_band"], how="left")
-    gap = F.abs(F.col("_adepth") - F.col("_cdepth"))
-    aggs = []
-    for v in values:
-        cand = F.col(f"_v_{v}")
-        ties = [cand[t] for t in (tie_break[v] if isinstance(tie_break, Mapping) else tie_break)]
-        order = F.when(cand.isNotNull(), F.struct(gap, *ties))
-        aggs.append(F.min_by(F.struct(cand["v"].alias("v"), F.col("_cdepth").alias("d"),
-                                      gap.alias("g")), order).alias(f"_m_{v}"))
-    best = joined.groupBy("_aid").agg(*aggs)
+         .select(F.col(anchor_id).alias("_aid"), *keys, F.col(anchor_depth).alias("_depth"), F.lit(1).alias("_anchor"),
+                 F.explode(band_dates(anchor_date, days, anchors.schema[anchor_date].dataType)).alias("_band")))
+    ties = {v: tie_break[v] if isinstance(tie_break, Mapping) else tie_break for v in values}
+    offered = reduced.na.drop(subset=list(keys)) if keys else reduced
+    offered = offered.select(*keys, "_band", F.col("_cdepth").alias("_depth"), F.lit(0).alias("_anchor"), *[
+        F.when(F.col(f"_v_{v}").isNotNull(), F.struct(F.col("_cdepth").alias("d"), f"_v_{v}")).alias(f"_c_{v}") for v in values])
+    rows = a.unionByName(offered, allowMissingColumns=True)
+    # Candidates come before anchors of the same depth in both directions.
+    day = Window.partitionBy(*keys, "_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    above, below = day.orderBy("_depth", "_anchor"), day.orderBy(F.desc("_depth"), "_anchor")
+    near = rows.select("_aid", "_depth", "_anchor", *[
+        F.last(f"_c_{v}", ignorenulls=True).over(w).alias(f"{side}_{v}")
+        for side, w in (("_above", above), ("_below", below)) for v in values]).where("_anchor = 1")
+
+    def ranked(side: str, v: str) -> Column:
+        """Gap and tie-break of a candidate, then what is taken from it."""
+        c = F.col(f"{side}_{v}")
+        value = c[f"_v_{v}"]
+        return F.when(c.isNotNull(), F.struct(F.abs(F.col("_depth") - c["d"]).alias("g"), *[value[t].alias(f"t{i}") for i, t in enumerate(ties[v])],
+                                              value["v"].alias("v"), c["d"].alias("d")))
+
+    aggs = [F.min(F.least(ranked("_above", v), ranked("_below", v))).alias(f"_m_{v}") for v in values]
+    best = near.groupBy("_aid").agg(*aggs)
     cols = [F.col("_aid").alias(anchor_id)]
     for v in values:
         cols.append(F.col(f"_m_{v}.v").alias(v))

@@ -37,21 +37,19 @@ def row_position(df: DataFrame, order_by: Sequence[str], series_by: Sequence[str
     numbering come from one materialisation.
     """
     keys = [*series_by, *order_by]
-    n_parts = _target_partitions(df, partitions)
-    local = Window.partitionBy("_part", *series_by).orderBy(*order_by)
-    numbered = (df.repartitionByRange(n_parts, *keys)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_local", F.row_number().over(local) - 1))
-    numbered = checkpoint(numbered)
-    counts = numbered.groupBy("_part", *series_by).agg(F.count(F.lit(1)).alias("_cnt"))
+    seq = F.monotonically_increasing_id()
+    # The id counts the sorted rows of a partition in its lower 33 bits, below the partition's number.
+    numbered = checkpoint(df.repartitionByRange(_target_partitions(df, partitions), *keys)
+                          .sortWithinPartitions(*keys).withColumn("_seq", seq)
+                          .withColumn("_part", F.shiftright("_seq", 33)))
     # Small table: one row per (partition, series) pair present in that partition.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_cnt").over(Window.partitionBy(*series_by).orderBy("_part")
-                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(offsets.drop("_cnt"), on=["_part", *series_by], how="inner")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    counts = numbered.groupBy("_part", *series_by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy(*series_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *series_by,
+                            (F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return (numbered.join(offsets, on=["_part", *series_by], how="inner")
+            .withColumn(name, F.col("_offset") + F.col("_seq"))
+            .drop("_part", "_seq", "_offset"))
 
 
 def with_halo(df: DataFrame, pos: str, block: int, before: int, after: int = 0) -> DataFrame:
@@ -160,15 +158,6 @@ def ordered_split(df: DataFrame, pos: str, n: int, train: float = 0.7, val: floa
                          .otherwise(F.lit("test")))
 
 
-def align_ahead(df: DataFrame, pos: str, cols: Sequence[str], steps: int) -> DataFrame:
-    """Values ``steps`` positions ahead, by a self-join on position (no global window)."""
-    ahead = df.select((F.col(pos) - F.lit(steps)).alias(pos),
-                      *[F.col(c).alias(f"{c}_ahead") for c in cols])
-    return df.join(ahead, pos, "left")
-
-
-
-
 def score_windows(windows: DataFrame, make_predict_fn, length: int, width: int,
                   features: str = "features", batch_size: int = 256, name: str = "prediction") -> DataFrame:
     """Apply an already trained sequence model to every window, in Arrow batches.

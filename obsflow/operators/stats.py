@@ -72,16 +72,6 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(_long(rows)).orderBy("_ord").drop("_ord")
 
 
-def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
-    """Row count of each named stage, as (stage, rows)."""
-    frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-              for name, df in stages.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def equal_width_bins(value: Column, lo: Column, hi: Column, bins: int, by_fraction: bool = False) -> Column:
     """Bin 1..bins of equal width from lo to hi, the maximum in the last bin; all in 1 if lo = hi.
 
@@ -154,22 +144,24 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, by: Sequence[str]
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None = 2) -> DataFrame:
-    """Pearson r of every ordered pair (diagonal included), NULL for constant columns."""
-    aggs = [F.var_pop(c).alias(f"_v{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}") for i, j in pairs]
-    wide = df.agg(*aggs)
-    rows = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            a, b = min(i, j), max(i, j)
-            r = F.try_divide(F.col(f"_c{a}_{b}"), F.sqrt(F.col(f"_v{a}") * F.col(f"_v{b}")))
-            r = F.when((F.col(f"_v{a}") > 0) & (F.col(f"_v{b}") > 0), r)
-            if digits is not None:
-                r = round_even(r, digits)
-            rows.append(F.struct(F.lit(cols[i]).alias("var_a"), F.lit(cols[j]).alias("var_b"),
-                                 r.alias("corr")))
-    return wide.select(_long(rows))
+    """Pearson r of every ordered pair (diagonal included), NULL for constant columns.
+
+    Each row gives its value pairs to one aggregate keyed by pair, which combines before the shuffle
+    to one row per pair and task.
+    """
+    n = len(cols)
+    pairs = [F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(cols[i]).cast("double").alias("x"),
+                      F.col(cols[j]).cast("double").alias("y")) for i in range(n) for j in range(i, n)]
+    r = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    found = (df.select(_long(pairs)).groupBy("a", "b")
+             .agg(F.when((F.var_pop("x") > 0) & (F.var_pop("y") > 0), r).alias("r")))
+    i, j = F.floor(F.col("id") / n).cast("int"), (F.col("id") % n).cast("int")
+    grid = df.sparkSession.range(n * n).select("id", i.alias("i"), j.alias("j"), F.least(i, j).alias("a"),
+                                               F.greatest(i, j).alias("b"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return (grid.join(found, ["a", "b"], "left").orderBy("id")
+            .select(names[F.col("i")].alias("var_a"), names[F.col("j")].alias("var_b"),
+                    (F.col("r") if digits is None else round_even(F.col("r"), digits)).alias("corr")))
 
 
 def pairwise_bins(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
