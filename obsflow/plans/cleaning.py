@@ -25,9 +25,9 @@ from obsflow.plans.matching import MATCH_PRODUCTION_SQL, match_production
 from obsflow.presets import (CHAUVENET_ORDER, CHL_FLOOR, DEPTH_LEVELS, FEATURE_SETS, MAIN_STATION,
                              SEQUENCE_CHAUVENET_ORDER, SEQUENCE_CHL_SCREEN, SEQUENCE_FEATURE_SETS,
                              TRIM_ALIASES, TRIMMED_COLUMNS)
-from obsflow.session import memo, new_run_dir, staged
+from obsflow.session import input_version, memo, new_run_dir, staged
 from obsflow.sources import tables
-from obsflow.sources.files import read_csv, write_csv
+from obsflow.sources.files import read_csv, write_csv, write_stage
 
 log = logging.getLogger(__name__)
 
@@ -88,11 +88,11 @@ def _set_sets(base: DataFrame, columns: dict[str, list[str]], order: dict[str, l
 
 
 def _clean(spark: SparkSession, data_dir: str, variant: str):
-    """Screened feature sets and step counts of one cleaning variant (memoised per session)."""
-    key = ("clean", variant, data_dir)
+    """Screened feature sets of one cleaning variant and their row counts per step, written once per session."""
+    key = ("clean", variant, data_dir, input_version(spark, data_dir))
     hit = memo(spark).get(key)
     if hit is not None:
-        return {s: spark.read.parquet(p) for s, p in hit[0].items()}, hit[1], hit[2]
+        return {s: spark.read.parquet(p) for s, p in hit[0].items()}, spark.read.parquet(hit[1])
     base = trimmed(spark, data_dir)
     if variant == "rnn":
         sin_doy, cos_doy = cyclical_encode("day_of_year")
@@ -108,8 +108,12 @@ def _clean(spark: SparkSession, data_dir: str, variant: str):
         df = base.where(cond).select(*cols)
         paths[s] = new_run_dir(spark, f"set-{variant}-{s}")
         df.write.mode("overwrite").parquet(paths[s])
-    memo(spark)[key] = (paths, counts, total)
-    return {s: spark.read.parquet(p) for s, p in paths.items()}, counts, total
+    steps = [(s, k, name, rows) for s, n in counts.items()
+             for k, (name, rows) in enumerate(zip(["trimmed", "complete", *order[s]], [total, *n]))]
+    counted = write_stage(spark.createDataFrame(steps, "feature_set string, step int, step_name string, rows long"),
+                          new_run_dir(spark, f"set-{variant}-row-counts"))
+    memo(spark)[key] = (paths, counted)
+    return {s: spark.read.parquet(p) for s, p in paths.items()}, spark.read.parquet(counted)
 
 
 def feature_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -141,15 +145,7 @@ def clean_feature_sets_rnn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after each cleaning step of each set: trimmed, complete, then one per screened column."""
-    _, counts, total = _clean(spark, data_dir, "main")
-    rows = []
-    for s, n in counts.items():
-        rows.append((s, 0, "trimmed", total))
-        rows.append((s, 1, "complete", n[0]))
-        for k, col in enumerate(CHAUVENET_ORDER[s]):
-            rows.append((s, k + 2, col, n[k + 1]))
-    schema = "feature_set string, step int, step_name string, rows long"
-    return spark.createDataFrame(rows, schema)
+    return _clean(spark, data_dir, "main")[1]
 
 
 def _production_pp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,14 +236,6 @@ def tables_equal(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def identify_set(df: DataFrame, sets: dict[str, DataFrame]) -> str | None:
-    """The name of the first set whose rows equal ``df``'s, or None."""
-    for name, other in sets.items():
-        if tables_equal(df, other):
-            return name
-    return None
-
-
 def table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ordered pair of cleaned feature-set tables holds the same rows."""
     sets = feature_sets(spark, data_dir)

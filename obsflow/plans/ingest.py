@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +10,11 @@ from obsflow.operators.clean import sentinel_to_null
 from obsflow.operators.stats import column_stats, null_counts
 from obsflow.presets import (BOTTLE_VARIABLES, LABELLED_VARIABLES, PIGMENT_FIELDS, PIGMENT_LONG_FIELDS,
                              PIGMENT_PREAMBLE_LINES)
-from obsflow.session import new_run_dir
+from obsflow.session import new_run_dir, staged
 from obsflow.sources import tables
 from obsflow.sources.files import read_stage, write_stage
 from obsflow.sources.pigments import PIGMENT_SCHEMA, line_kinds, parse_lines
 
-log = logging.getLogger(__name__)
-
 
 def pigments(spark: SparkSession, data_dir: str, with_pos: bool = False) -> DataFrame:
     """Typed pigment rows parsed from the raw pigment text."""
@@ -28,21 +24,26 @@ def pigments(spark: SparkSession, data_dir: str, with_pos: bool = False) -> Data
 def ingest_pigment_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the pigment files into the typed pigment table and stage it as parquet.
 
-    Also logs, per file, how many lines were kept, remark-only and blank.
+    Also writes how many lines of each file were kept, remark-only and blank (:func:`pigment_line_kinds`).
     """
     lines = tables.pigment_lines(spark, data_dir)
     typed = parse_lines(lines, PIGMENT_SCHEMA, with_pos=True)
     path = write_stage(typed, new_run_dir(spark, "pigments"))
-    for r in line_kinds(lines).collect():
-        log.info("pigment file %s: kept=%s remark_only=%s blank=%s", r["file"], r["kept"],
-                 r["remark_only"], r["blank"])
+    pigment_line_kinds(spark, data_dir)
     return read_stage(spark, path)
 
 
+def pigment_line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines, remark-only lines and blank lines of each pigment file (written once per session)."""
+    return staged(spark, f"pigment-lines|{data_dir}", lambda: line_kinds(tables.pigment_lines(spark, data_dir)))
+
+
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` data lines of each pigment file, for inspection (a per-file top-n)."""
-    typed = parse_lines(tables.pigment_lines(spark, data_dir), PIGMENT_SCHEMA, with_pos=True)
-    return typed.where(F.col("pos") < n).select("file", "pos", "id", "yyyymmdd", "depth", "chl")
+    typed = parse_lines(tables.pigment_lines(spark, data_dir), PIGMENT_SCHEMA, with_pos=False)
+    # Spark keeps only each task's first n lines of a file before it shuffles.
+    rank = F.row_number().over(Window.partitionBy("file").orderBy("line_no"))
+    return typed.withColumn("_rank", rank).where(F.col("_rank") <= n).withColumn("pos", F.col("_rank").cast("long") - 1).select("file", "pos", "id", "yyyymmdd", "depth", "chl")
 
 
 def production_clean_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,10 @@ def latest_bottle_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows loaded more than 365 days after sampling, per table and sampling year."""
+    """Rows loaded more than 365 days after sampling, per table and sampling year.
+
+    A sampling day starts at midnight in the session's time zone.
+    """
     def per_year(df: DataFrame, date_col: str, source: str) -> DataFrame:
         d = parse_compact_date(date_col)
         late = F.col("loaded_at") > (F.to_timestamp(F.col("_d")) + F.expr("INTERVAL 365 DAYS"))
@@ -109,6 +113,35 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_year(prod, "yymmdd_in", "production").unionByName(per_year(bot, "yyyymmdd", "bottle"))
 
 
+def areal_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production integrated over depth (mg C per m2 and day) for each station and incubation date.
+
+    Samples at one depth are averaged, and the area is that under the straight lines between the
+    depths.  Dates with fewer than two depths have no area and are left out.
+    """
+    p = tables.production(spark, data_dir).where("pp is not null and depth is not null and sample_date is not null")
+    levels = p.groupBy("station", "sample_date", "depth").agg(F.avg("pp").alias("pp"))
+    day = Window.partitionBy("station", "sample_date").orderBy("depth")
+    slab = (F.col("depth") - F.lag("depth").over(day)) * (F.col("pp") + F.lag("pp").over(day)) / 2
+    return (levels.withColumn("slab", slab).groupBy("station", "sample_date")
+            .agg(F.count(F.lit(1)).alias("levels"), F.min("depth").alias("top"), F.max("depth").alias("bottom"),
+                 F.sum("slab").alias("areal_pp"))
+            .where(F.col("levels") >= 2))
+
+
+# DuckDB statement of the depth integral: trapezoids between neighbouring depths of a date.
+AREAL_PRODUCTION_SQL = """
+with p as (select station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as sample_date, depth,
+                  avg(pp) as pp
+           from production where pp <> -999 and not isnan(pp) and depth <> -999 and not isnan(depth) group by all),
+     s as (select *, lead(depth) over w - depth as thickness, (pp + lead(pp) over w) / 2 as mean_pp
+           from p where sample_date is not null window w as (partition by station, sample_date order by depth))
+select station, sample_date, count(*) as levels, min(depth) as top, max(depth) as bottom,
+       sum(thickness * mean_pp) as areal_pp
+from s group by 1, 2 having count(*) >= 2
+"""
+
+
 def _null_counts_sql() -> str:
     parts = []
     for i, (c, kind) in enumerate([("row_id", "long"), ("id", "long"), ("station", "long"), ("yyyymmdd", "long"),

@@ -11,6 +11,7 @@ scratch folder and reused by the reports that read them.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -31,7 +32,7 @@ from obsflow.plans.cleaning import feature_set
 from obsflow.presets import (BOOSTED, FIT_PARALLELISM, FOREST_REPEATED, FOREST_SINGLE, FOREST_SHALLOW,
                              LABEL, LINEAR_SPLIT_SEED, RUNS, TEST_FRACTION, TREE_SPLIT_SEED,
                              linear_features, tree_features)
-from obsflow.session import memo, new_run_dir, staged
+from obsflow.session import input_version, memo, new_run_dir, staged
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def holdout_assignment(spark: SparkSession, data_dir: str, set_name: str = "C")
 def _single_split(spark: SparkSession, data_dir: str, model: str, set_name: str = "C"):
     """(fitted model, split rows) for one model's single seeded split, fitted once per session."""
     rows = with_split(feature_set(spark, data_dir, set_name), _seed_for(model), TEST_FRACTION)
-    key = ("model", model, set_name, data_dir)
+    key = ("model", model, set_name, data_dir, input_version(spark, data_dir))
     path = memo(spark).get(key)
     if path is None:
         est = fitting.make_estimator(model, TREE_SPLIT_SEED, LABEL, **SINGLE_SETTINGS[model])
@@ -77,6 +78,13 @@ def _single_split(spark: SparkSession, data_dir: str, model: str, set_name: str
     return PipelineModel.load(path), rows
 
 
+def _fit_single_splits(spark: SparkSession, data_dir: str, models: tuple[str, ...], set_name: str = "C") -> None:
+    """Fit several models' single splits at the same time: boosting's many short jobs leave cores idle."""
+    feature_set(spark, data_dir, set_name)
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        list(pool.map(lambda model: _single_split(spark, data_dir, model, set_name), models))
+
+
 def _single_scored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     m, rows = _single_split(spark, data_dir, model)
     keep = ["row_id", "month", "day_of_year"] if model == "linear" else ["row_id", "month"]
@@ -123,6 +131,7 @@ def boosted_single_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised impurity importances of the single-split forest and boosted models."""
+    _fit_single_splits(spark, data_dir, ("boosted", "forest"))
     out = None
     for model in ("forest", "boosted"):
         m, _ = _single_split(spark, data_dir, model)
@@ -149,6 +158,7 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of actual values and predictions below zero on each model's single-split test rows."""
+    _fit_single_splits(spark, data_dir, ("boosted", "forest", "linear"))
     out = None
     for model in MODELS:
         part = _negative_share(_single_scored(spark, data_dir, model).withColumn("model", F.lit(model)),

@@ -50,15 +50,23 @@ def forget_staged(spark: SparkSession) -> None:
     _MEMO.pop(spark.sparkContext.applicationId, None)
 
 
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of change of every table in a data folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    tables = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(folder)
+    return tuple((t.getPath().getName(), t.getLen(), t.getModificationTime()) for t in tables)
+
+
 def staged(spark: SparkSession, key: str, build, partition_by: list[str] | None = None) -> DataFrame:
     """Materialise ``build()`` once per session as parquet in the shared scratch folder.
 
-    Later calls with the same key in the same application read the written table
-    back, so a chain of jobs (matching, trimming, cleaning, holdouts) is computed
+    ``key`` is "name|data folder".  Later calls with the same key in the same
+    application read the written table back while the folder's tables are unchanged, so a chain of jobs (matching, trimming, cleaning, holdouts) is computed
     once and each later stage starts from stored rows with a short lineage.
     """
     store = memo(spark)
-    path = store.get(("staged", key))
+    entry = ("staged", key, input_version(spark, key.split("|", 1)[1]))
+    path = store.get(entry)
     if path is None:
         df = build()
         path = new_run_dir(spark, key.split("|")[0])
@@ -71,5 +79,5 @@ def staged(spark: SparkSession, key: str, build, partition_by: list[str] | None
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        store[("staged", key)] = path
+        store[entry] = path
     return spark.read.parquet(path)

@@ -12,6 +12,7 @@ CASES = [
     ("production_distinct_dates", ingest.production_distinct_dates, ingest.PRODUCTION_DISTINCT_DATES_SQL),
     ("latest_bottle_records", ingest.latest_bottle_records, ingest.LATEST_BOTTLE_RECORDS_SQL),
     ("late_arrivals", ingest.late_arrivals, ingest.LATE_ARRIVALS_SQL),
+    ("areal_production", ingest.areal_production, ingest.AREAL_PRODUCTION_SQL),
     ("production_clean_types", ingest.production_clean_types, ingest.PRODUCTION_CLEAN_TYPES_SQL),
     ("band_join_pairs", matching.band_join_pairs, matching.BAND_JOIN_PAIRS_SQL),
     ("pp_histogram", cleaning.pp_histogram, cleaning.PP_HISTOGRAM_SQL),
