@@ -27,12 +27,6 @@ def clean_number(c, sentinel: float | None = MISSING_SENTINEL) -> Column:
     return out
 
 
-def clean_long(c, sentinel: float | None = MISSING_SENTINEL) -> Column:
-    """An integer column with the sentinel turned into NULL."""
-    c = _col(c)
-    return F.when(c != F.lit(int(sentinel)), c) if sentinel is not None else c
-
-
 def is_present(c, sentinel: float | None = MISSING_SENTINEL) -> Column:
     """True when the value is neither NULL, NaN nor the sentinel."""
     return clean_number(c, sentinel).isNotNull()
