@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow.llm.storage import stored
+
 #: Measure -> level at which it counts as severity 1.
 NOMINAL_LEVELS = {"symbols": 0.05, "capitals": 0.4, "repeated_words": 0.15, "repeated_lines": 0.3}
 #: Severities tried as cutoffs: 1/8 to 32 in steps of a quarter octave.
@@ -171,7 +173,9 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     scored = counted.select("stratum", F.col(f"row.`{doc_id}`").alias("id"), "counts")
     labelled = (scored.join(good, F.col("id") == F.col("labelled_id"))
                 .where(~fails_base_rules(F.col("counts"))).select("stratum", severity(F.col("counts")).alias("score"), "good"))
-    cutoffs = certified_cutoffs(labelled, max_false_rejection, error).withColumnRenamed("stratum", "of_stratum")
+    # Read back from a file, the cutoffs have a known size: Spark sends few of them to the documents
+    # instead of shuffling documents by stratum.
+    cutoffs = stored(certified_cutoffs(labelled, max_false_rejection, error), "cutoffs").withColumnRenamed("stratum", "of_stratum")
     failed = fails_base_rules(F.col("counts"))
     above = F.coalesce(_step(severity(F.col("counts"))) >= F.col("cutoff_step"), F.lit(False))
     return (counted.join(cutoffs, F.col("stratum") == F.col("of_stratum"), "left")
@@ -179,5 +183,5 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with their own columns."""
-    return judge(docs, labels, **options).where("kept").select("row.*")
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns; texts are counted once."""
+    return judge(docs, labels, store=lambda df: stored(df, "quality"), **options).where("kept").select("row.*")
