@@ -7,6 +7,10 @@ document, different values stay different, and a card number keeps a valid check
 a date.  The local part of an e-mail address and the value of a credential assignment have no fixed
 domain; they become keyed digests in the same kind of characters.
 
+A card number is first looked for in the digit groupings that cards are printed in, at every group of
+a row of numbers, so a security code, an expiry date or a count beside it does not hide it.  What is
+left is searched for the other formats, and for numbers that pass the check as a whole.
+
 All of it is SQL expressions, so no text leaves the JVM.
 """
 
@@ -20,11 +24,16 @@ ROUNDS = 8
 FIRST_DATE, DATE_SIDES = "1900-01-01", (150, 487)
 
 IP = r"\\d{1,3}(?:\\.\\d{1,3}){3}"
-DATE = r"\\d{4}-\\d\\d-\\d\\d|\\d\\d([./])\\d\\d\\1\\d{4}"
+DATE = r"\\d{4}-\\d\\d-\\d\\d|\\d\\d/\\d\\d/\\d{4}|\\d\\d[.]\\d\\d[.]\\d{4}"
 SOCIAL = r"\\d{3}-\\d\\d-\\d{4}"
 PHONE = (r"(?:\\+?\\d{1,3}[ -]?)?\\(\\d{3}\\) ?\\d{3}[ -]\\d{4}|(?:\\+?\\d{1,3}[ -])?\\d{3}[ .-]\\d{3}[ .-]\\d{4}"
          r"|\\+\\d{1,3}(?:[ -]?\\d{2,4}){2,4}")
-CARD = r"\\d(?:[ -]?\\d){12,18}"
+#: Any 13 to 19 digits, up to where another format begins.
+CARD = rf"\\d(?:(?:[ -](?!(?:{DATE}|{SOCIAL}|{PHONE})(?!\\w)))?\\d){{12,18}}"
+#: Cards as printed.  In groups they do not start like a year or an expiry date, which may stand before them.
+PRINTED = (r"\\d{13,19}|\\d{4}[ -]\\d{5}[ -]\\d{6}|\\d{6}[ -]\\d{13}|\\d{8}[ -]\\d{8}|(?!20|[01])\\d{4}[ -](?:"
+           r"\\d{4}[ -]\\d{4}[ -]\\d{4}(?:[ -]\\d{3}(?!\\w))?|\\d{4}[ -]\\d{5}|\\d{6}[ -]\\d{4,5}|\\d{3}[ -]\\d{3}[ -]\\d{3})")
+PRINTED_CARD = rf"(?<![\\w.+])(?=((?:{PRINTED})(?!\\w)(?!\\.\\d)))"
 NUMBER = rf"(?<![\\w.])(?:{IP}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?!\\w)(?!\\.\\d)"
 EMAIL = r"(?<![\\w.+-])[\\w.+-]+(?=@[\\w-]+(?:\\.[\\w-]+)+)"
 SECRET = r"(?<=(?i:password|passwd|secret|token|key)[ =:\"']{1,5})(?=[a-zA-Z]*\\d)[a-zA-Z0-9]{12,}(?!\\w)"
@@ -70,13 +79,18 @@ def _luhn(digits: str) -> str:
             f"2 * {d} - if({d} > 4, 9, 0)))")
 
 
-def _number(key: str) -> str:
-    """SQL for the pseudonym of a match ``m`` of NUMBER; values that fail validation stay."""
+def _card(key: str, other: str) -> str:
+    """SQL for the pseudonym of a match ``m`` with digits ``d``, or ``other`` if its check digit is wrong."""
     body = _permuted_digits(key, "card", "inner")
     check = f"concat(open, cast((10 - {_luhn('open0')} % 10) % 10 as string))"
     card = _let("inner", "substr(d, 2, length(d) - 2)", _let("open", f"concat(substr(d, 1, 1), {body})",
                 _let("open0", "concat(open, '0')", _let("full", check, _refilled("full")))))
-    card = f"if({_luhn('d')} % 10 = 0, {card}, m)"
+    return f"if({_luhn('d')} % 10 = 0, {card}, {other})"
+
+
+def _number(key: str) -> str:
+    """SQL for the pseudonym of a match ``m`` of NUMBER; values that fail validation stay."""
+    card = _card(key, "m")
     country = "greatest(length(d) - 10, 0)"
     phone = _let("own", f"substr(d, {country} + 1)", _let(
         "full", f"concat(substr(d, 1, {country}), {_permuted_digits(key, 'phone', 'own')})", _refilled("full")))
@@ -109,6 +123,33 @@ def _replaced(text: str, pattern: str, pseudonym: str) -> str:
             f"(gap, m) -> array(gap, if(m is null, '', {pseudonym})))), '')")
 
 
+def _numbers_replaced(key: str) -> str:
+    """SQL for the text ``t`` with its numbers replaced, printed cards before all others.
+
+    The text is cut wherever a printed card may begin; ``skip`` characters of the next pieces belong to
+    the card before them.  ``done`` holds clear text and pseudonyms in turn.
+    """
+    digits = "regexp_replace(m, '[^0-9]', '')"
+    # Four groups of four may be followed by a security code or by the last three of 19 digits.
+    sixteen = _let("d", "regexp_replace(substr(c, 1, 19), '[^0-9]', '')", f"length(d) = 16 and {_luhn('d')} % 10 = 0")
+    own = f"if(length(c) = 23 and {sixteen}, substr(c, 1, 19), c)"
+    found = _let("m", own, _let("d", digits, f"struct({_card(key, 'null')} as card, length(m) as size)"))
+    cards = f"transform(regexp_extract_all(t, '{PRINTED_CARD}', 1), c -> {found})"
+    # A leading space, taken off again, keeps the cut before a card that starts the text.
+    pieces = f"split(concat(' ', t), '{PRINTED_CARD}')"
+    rest = "substr(x.piece, s.skip + 1)"
+    step = ("if(s.skip > 0 or x.found.card is null, struct(s.done as done, "
+            f"concat(s.open, {rest}) as open, greatest(s.skip - length(x.piece), 0) as skip), "
+            "struct(concat(s.done, array(s.open, x.found.card)) as done, substr(x.piece, x.found.size + 1) as open, "
+            "greatest(x.found.size - length(x.piece), 0) as skip))")
+    start = "struct(cast(array() as array<string>) as done, substr(pieces[0], 2) as open, 0 as skip)"
+    pairs = "zip_with(slice(pieces, 2, size(pieces)), cards, (piece, found) -> struct(piece, found))"
+    parts = _let("pieces", pieces, _let("cards", cards, (
+        f"aggregate({pairs}, {start}, (s, x) -> {step}, s -> concat(s.done, array(s.open)))")))
+    other = _replaced("part", NUMBER, _number(key))
+    return f"array_join(transform({parts}, (part, place) -> if(place % 2 = 1, part, {other})), '')"
+
+
 def pseudonymised(text: str, key: str) -> Column:
     """The column ``text`` with personal data replaced under the secret ``key``; null stays null."""
     key = key.replace("\\", "\\\\").replace("'", "\\'")
@@ -117,7 +158,7 @@ def pseudonymised(text: str, key: str) -> Column:
     column = "`" + text.replace("`", "``") + "`"
     mailed = f"if(contains(t, '@'), {_replaced('t', EMAIL, local)}, t)"
     hidden = f"if(t rlike '[0-9]', {_replaced('t', SECRET, secret)}, t)"
-    counted = f"if(t rlike '[0-9]', {_replaced('t', NUMBER, _number(key))}, t)"
+    counted = f"if(t rlike '[0-9]', {_numbers_replaced(key)}, t)"
     return F.expr(_let("t", column, _let("t", counted, _let("t", hidden, mailed))))
 
 

@@ -31,6 +31,26 @@ def test_formats_stay_and_values_change(spark):
     assert date.fromisoformat(got[5][2:12]) and re.search(r"\+1 \(", got[2])
 
 
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 123", f"{card} 12/27", f"2 {card}", f"x 2027 {card} 1227", f"12 34 56 78 90 {card}-7",
+             f"{card} {card}", f"no. 12 {card} 988-555-2485", f"{card}, {card} 03/04/1984", f"{card} 12th", card]
+    got = changed(spark, texts)
+    hidden = got[-1]
+    assert hidden != card and luhn(hidden) == 0
+    assert got[:6] == [t.replace(card, hidden) for t in texts[:6]] and got[8] == f"{hidden} 12th"
+    assert got[6].startswith(f"no. 12 {hidden} ") and "555-2485" not in got[6]
+    assert got[7].startswith(f"{hidden}, {hidden} ") and "03/04/1984" not in got[7]
+    others = ["3782 822463 10005", "4111111111111111", "6212 3456 7890 1234 007"]
+    for value, text in zip(others, changed(spark, [f"7 {v} 55" for v in others])):
+        assert value not in text and shape(text) == shape(f"7 {value} 55") and text[:2] + text[-3:] == "7  55"
+
+
+def test_numbers_before_other_formats(spark):
+    for value, text in zip(values := ["988-555-2485", "078-05-1120", "2021-02-28"], changed(spark, [f"123456 {v}" for v in values])):
+        assert text.startswith("123456 ") and value not in text
+
+
 def test_equal_values_stay_linked(spark):
     text = "mail ann.b@mail.example.org or 10.200.3.44; 10.200.3.44 password=abc123def456ghi7 end"
     one, two = changed(spark, [text, "x ann.b@mail.example.org"])
