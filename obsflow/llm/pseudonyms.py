@@ -4,7 +4,7 @@ Card numbers, telephone and social security numbers, IPv4 addresses and dates ar
 format and validated; their digits then go through a Feistel network whose round function hashes a
 secret key.  That is a permutation within the format: equal values get equal pseudonyms in every
 document, different values stay different, and a card number keeps a valid check digit, a date stays
-a date.  The local part of an e-mail address and the value of a credential assignment have no fixed
+a date.  Dates are read day first, and month first where that gives no date.  The local part of an e-mail address and the value of a credential assignment have no fixed
 domain; they become keyed digests in the same kind of characters.
 
 A card number is first looked for in the digit groupings that cards are printed in, at every group of
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 #: Dates from 1900-01-01 on, as many as 150 * 487; others stay as they are.
 FIRST_DATE, DATE_SIDES = "1900-01-01", (150, 487)
+#: Moves within which a month-first date reaches another one; each does so in three of five cases.
+DATE_MOVES = 60
 
 IP = r"\\d{1,3}(?:\\.\\d{1,3}){3}"
 DATE = r"\\d{4}-\\d\\d-\\d\\d|\\d\\d/\\d\\d/\\d{4}|\\d\\d[.]\\d\\d[.]\\d{4}"
@@ -101,17 +103,28 @@ def _number(key: str) -> str:
         "concat_ws('.', p.l div 256, p.l % 256, p.r div 256, p.r % 256)") + ")")
     a, b = DATE_SIDES
 
-    def date(pattern: str) -> str:
-        days = f"datediff(cast(try_to_timestamp(m, '{pattern}') as date), date'{FIRST_DATE}')"
-        moved = _let("p", _permuted(key, "date", f"n div {b}", f"n % {b}", str(a), str(b)),
-                     f"date_format(date_add(date'{FIRST_DATE}', cast(p.l * {b} + p.r as int)), '{pattern}')")
-        return _let("n", days, f"if(n >= 0 and n < {a * b}, {moved}, m)")
+    def day(pattern: str) -> str:
+        return f"datediff(cast(try_to_timestamp(m, '{pattern}') as date), date'{FIRST_DATE}')"
+
+    def moved(n: str) -> str:
+        return _let("p", _permuted(key, "date", f"{n} div {b}", f"{n} % {b}", str(a), str(b)), f"cast(p.l * {b} + p.r as int)")
+
+    def date(pattern: str, other: str = "m") -> str:
+        """``other`` stands for a value that is no date in this pattern."""
+        return _let("n", day(pattern), f"case when n is null then {other} when n >= 0 and n < {a * b} then "
+                    f"date_format(date_add(date'{FIRST_DATE}', {moved('n')}), '{pattern}') else m end")
+
+    def month_first(pattern: str) -> str:
+        """Dates with a day after the 12th, moved on until they are such again: others read as day first."""
+        late = f"day(date_add(date'{FIRST_DATE}', x)) > 12"
+        walk = f"aggregate(sequence(0, {DATE_MOVES}), n, (x, k) -> if(k > 0 and {late}, x, {moved('x')}))"
+        return _let("n", day(pattern), f"if(n >= 0 and n < {a * b}, date_format(date_add(date'{FIRST_DATE}', {walk}), '{pattern}'), m)")
 
     return _let("d", "regexp_replace(m, '[^0-9]', '')", (
         f"case when m rlike '^{IP}$' then {address} "
         f"when m rlike '^\\\\d{{4}}-\\\\d\\\\d-\\\\d\\\\d$' then {date('yyyy-MM-dd')} "
-        f"when m rlike '^\\\\d\\\\d/\\\\d\\\\d/\\\\d{{4}}$' then {date('dd/MM/yyyy')} "
-        f"when m rlike '^\\\\d\\\\d[.]\\\\d\\\\d[.]\\\\d{{4}}$' then {date('dd.MM.yyyy')} "
+        f"when m rlike '^\\\\d\\\\d/\\\\d\\\\d/\\\\d{{4}}$' then {date('dd/MM/yyyy', month_first('MM/dd/yyyy'))} "
+        f"when m rlike '^\\\\d\\\\d[.]\\\\d\\\\d[.]\\\\d{{4}}$' then {date('dd.MM.yyyy', month_first('MM.dd.yyyy'))} "
         f"when m rlike '^{SOCIAL}$' then {social} "
         f"when m rlike '^(?:{PHONE})$' then {phone} else {card} end"))
 

@@ -70,7 +70,17 @@ def test_permutation_within_the_format(spark):
     assert len({date.fromisoformat(x) for x in moved}) == 3000
 
 
+def test_month_first_dates(spark):
+    days = [date.fromordinal(date(1984, 1, 1).toordinal() + i) for i in range(1500)]
+    values = [d.strftime("%m/%d/%Y") for d in days if d.day > 12] + [d.strftime("%d/%m/%Y") for d in days]
+    got = changed(spark, [" ".join(values), "born 03/25/1984, 03.25.1984"])
+    moved = got[0].split(" ")
+    assert len(set(moved)) == len(values) and sum(a == b for a, b in zip(values, moved)) < 5
+    assert all((int(x[:2]) <= 12 < int(x[3:5])) == (int(v[3:5]) > 12) for v, x in zip(values, moved))
+    assert "03/25/1984" not in got[1] and "03.25.1984" not in got[1] and shape(got[1]) == "born 99/99/9999, 99.99.9999"
+
+
 def test_other_text_stays(spark):
-    texts = ["", None, "no data here, 42 of 1,000 at 3.14", "4111111111111112 fails its check", "2021-02-30", "999.1.1.1",
+    texts = ["", None, "no data here, 42 of 1,000 at 3.14", "4111111111111112 fails its check", "2021-02-30", "31/02/2021", "13/13/2021", "999.1.1.1",
              "version 1.2.3.4.5", "x" * 100000 + " é\n", "@ a@b 12:30", "build 20240101 id_4111111111111111"]
     assert changed(spark, texts) == texts
