@@ -28,6 +28,10 @@ from obsflow.llm.words import SPACED, join_hashes, mix, split_words, text_slices
 START, END = mix(np.arange(1, 3, dtype=np.uint64))
 #: Text bytes for each part of the model, and pairs that a task gathers before it passes them on.
 PART_BYTES, HELD_PAIRS = 8 << 20, 1_000_000
+#: Least share of the texts in which frequent words are looked for; a part's worth of text is read anyway.
+SAMPLE = 0.001
+#: Odd step of the golden ratio: its multiples lie far apart among all hashes.
+STEP = np.uint64(0x9E3779B97F4A7C15)
 BLOCKS = "part int, first binary, second binary, n binary, m binary"
 
 
@@ -35,6 +39,7 @@ class Model(NamedTuple):
     """Where the arrays lie, how many bits of a hash tell their part, and the sums over all of them.
 
     pairs_by_count and words_by_contexts hold how many pairs occur (and words follow) 1, 2, 3, 4 times.
+    frequent holds the sorted hashes of words whose pairs lie in several parts, and spread in how many.
     """
 
     folder: str
@@ -44,6 +49,8 @@ class Model(NamedTuple):
     pairs: int
     pairs_by_count: tuple[int, ...]
     words_by_contexts: tuple[int, ...]
+    frequent: np.ndarray
+    spread: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,9 +76,43 @@ def _part(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
 
 
-def _blocks(bits: int, first: np.ndarray, second: np.ndarray, n: np.ndarray, m: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Arrays sorted by ``first`` as one row per part of the model."""
-    part = _part(first, bits)
+def _dealt_by(frequent: np.ndarray, spread: np.ndarray, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Hash that tells each pair's part: the first word's, or for a frequent one also by the second word."""
+    if not len(frequent):
+        return before
+    at = np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)
+    rows = np.flatnonzero(frequent[at] == before)
+    out = before.copy()
+    out[rows] += join_hashes(before[rows], token[rows]) % spread[at[rows]] * STEP
+    return out
+
+
+def _frequent_words(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words with about a part's worth of pairs or more, and over how many parts to spread each.
+
+    They are estimated from a sample, which only decides where pairs are counted, not what is counted.
+    """
+    share = min(1.0, max(SAMPLE, 2 * PART_BYTES / max(size, 1)))
+    part_pairs = PART_BYTES // 8
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in text_slices(batch.column(0)):
+                words, n = np.unique(_tokens(part)[1], return_counts=True)
+                yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    found = (docs.select(text).sample(share, 1).mapInArrow(count, "word long, n long").groupBy("word")
+             .agg(F.sum("n").alias("n")).where(F.col("n") > part_pairs * share).collect())
+    words = np.array([r.word for r in found], np.int64).view(np.uint64)
+    spread = np.array([r.n / share // part_pairs + 1 for r in found], np.uint64)
+    order = np.argsort(words)
+    return words[order], spread[order]
+
+
+def _blocks(part: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The columns first, second, n and m, which may be empty, as one row per part of the model."""
+    order = np.argsort(part, kind="stable")
+    part, (first, second, n, m) = part[order], (x[order] if len(x) else x for x in columns)
     edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
     if len(part):
         yield pa.record_batch([pa.array(part[edges[:-1]], pa.int32()), *(
@@ -101,8 +142,10 @@ def _by_size(counts: np.ndarray) -> list[int]:
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Learn from all texts of ``docs``; null texts count as empty.
 
-    Pairs are dealt by their first word, so its totals are complete in one part; each part's sums per
-    second word are then dealt by that word.  Only one row of sums per part reaches the driver.
+    Pairs are dealt by their first word, so its totals are complete in one part.  Those of a frequent
+    word are spread over several parts, so that no part grows with the input, and its totals are added
+    up from theirs.  Each part's sums per second word are then dealt by that word.  Only one row of sums
+    per part reaches the driver.
     """
     target = urlparse(new_run_dir(docs.sparkSession, "language-model"))
     if target.scheme not in ("", "file"):
@@ -111,6 +154,11 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     os.makedirs(folder, exist_ok=True)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(2, (size // PART_BYTES).bit_length())
+    frequent, spread = _frequent_words(docs, text, size)
+
+    def dealt(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        before, token, n = _summed(*(np.concatenate(x) for x in zip(*held)))
+        yield from _blocks(_part(_dealt_by(frequent, spread, before, token), bits), before, token, n, n[:0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -119,12 +167,15 @@ def train(docs: DataFrame, text: str = "text") -> Model:
                 token, before, _ = _tokens(part)
                 held.append(_summed(before, token, np.ones(len(token), np.int64)))
                 if sum(len(h[0]) for h in held) > HELD_PAIRS:
-                    pairs = _summed(*(np.concatenate(x) for x in zip(*held)))
-                    yield from _blocks(bits, *pairs, pairs[2][:0])
+                    yield from dealt(held)
                     held = []
         if held:
-            pairs = _summed(*(np.concatenate(x) for x in zip(*held)))
-            yield from _blocks(bits, *pairs, pairs[2][:0])
+            yield from dealt(held)
+
+    def save_contexts(table: str, part: int, context: np.ndarray, totals: np.ndarray) -> None:
+        if len(context):
+            _save(folder, table, part, key=context, n=totals[0], **{
+                f"n{k}": totals[k].astype(np.uint32 if totals[k].max() < 2**32 else np.uint64) for k in (1, 2, 3)})
 
     def write_pairs(block: pa.Table) -> pa.Table:
         part = block["part"][0].as_py()
@@ -134,18 +185,23 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         order = np.argsort(key)
         _save(folder, "pairs", part, key=key[order], n=n[order].astype(np.uint32 if n.max() < 2**32 else np.uint64))
         new = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
-        _save(folder, "contexts", part, key=before[new], n=np.add.reduceat(n, new), **{
-            f"n{k}": np.add.reduceat((n == k) if k < 3 else (n >= k), new, dtype=np.int64).astype(np.uint32) for k in (1, 2, 3)})
+        context, totals = before[new], np.stack([np.add.reduceat(n, new), *(
+            np.add.reduceat((n == k) if k < 3 else (n >= k), new, dtype=np.int64) for k in (1, 2, 3))])
+        partial = np.isin(context, frequent)
+        save_contexts("contexts", part, context[~partial], totals[:, ~partial])
         word, _, n_word, contexts = _summed(token, np.zeros_like(token), n, np.ones(len(n), np.int64))
         sums = pa.record_batch([pa.array([-1], pa.int32()), *(pa.array([x], pa.binary()) for x in (
-            b"", b"", np.array([n.sum(), len(n), *_by_size(n)]).tobytes(), b""))], ["part", "first", "second", "n", "m"])
-        return pa.Table.from_batches([sums, *_blocks(bits, word, word[:0], n_word, contexts)])
+            context[partial].tobytes(), b"", np.array([n.sum(), len(n), *_by_size(n)]).tobytes(),
+            totals[:, partial].T.tobytes()))], ["part", "first", "second", "n", "m"])
+        return pa.Table.from_batches([sums, *_blocks(_part(word, bits), word, word[:0], n_word, contexts)])
 
     def write_words(block: pa.Table) -> pa.Table:
         part = block["part"][0].as_py()
         word, _, n, contexts = _unpacked(block)
         if part < 0:
             sums = [0, *n.reshape(-1, 6).sum(axis=0)]
+            context, _, *totals = _summed(word, np.zeros_like(word), *contexts.reshape(-1, 4).T)
+            save_contexts("frequent", 0, context, np.stack(totals))
         else:
             word, _, n, contexts = _summed(word, np.zeros_like(word), n, contexts)
             _save(folder, "words", part, key=word, n=n, contexts=contexts)
@@ -156,7 +212,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
             .groupBy("part").applyInArrow(write_words, "sums array<long>").collect())
     tokens, pairs, *by_count = next((r.sums[1:] for r in rows if r.sums[0] == 0), [0] * 6)
     words, _, *by_contexts = np.sum([[0] * 6, *(r.sums[1:] for r in rows if r.sums[0] == 1)], axis=0).tolist()
-    return Model(folder, bits, tokens, words, pairs, tuple(by_count), tuple(by_contexts))
+    return Model(folder, bits, tokens, words, pairs, tuple(by_count), tuple(by_contexts), frequent, spread)
 
 
 class _Table:
@@ -197,8 +253,9 @@ def _discounts(by_size: tuple[int, ...]) -> np.ndarray:
 def _log10_probabilities(model: Model, tables: dict[str, _Table], token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """log10 P(token | before) of each token, and how often it occurs in the training texts."""
     n_word, contexts = tables["words"].find(token, token)
-    [n_pair] = tables["pairs"].find(before, join_hashes(before, token))
-    n_before, *kinds = tables["contexts"].find(before, before)
+    [n_pair] = tables["pairs"].find(_dealt_by(model.frequent, model.spread, before, token), join_hashes(before, token))
+    n_before, *kinds = (a + b for a, b in zip(tables["contexts"].find(before, before),
+                                              tables["frequent"].find(np.zeros_like(before), before)))
     low, high = _discounts(model.words_by_contexts), _discounts(model.pairs_by_count)
     one, two = model.words_by_contexts[:2]
     spared = (low[1] * one + low[2] * two + low[3] * (model.words - one - two)) / model.pairs if model.pairs else 1.0
@@ -217,7 +274,7 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
     """
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {"words": _Table(model, "words", ("n", "contexts")), "pairs": _Table(model, "pairs", ("n",)),
-                  "contexts": _Table(model, "contexts", ("n", "n1", "n2", "n3"))}
+                  **{name: _Table(model, name, ("n", "n1", "n2", "n3")) for name in ("contexts", "frequent")}}
         for batch in batches:
             for row, part in text_slices(batch.column(1)):
                 token, before, end = _tokens(part)

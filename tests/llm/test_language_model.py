@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -46,12 +47,24 @@ def test_scores_equal_direct_computation(spark, monkeypatch):
     model = lm.train(table.where("doc_id < 250"))
     want, total, word = brute_scores(texts[:250], texts + odd)
     got = {r.id: r for r in lm.score(table, model).collect()}
-    assert model.tokens == total and model.words == len(word) and len(got) == 306
+    assert model.tokens == total and model.words == len(word) and len(got) == 306 and len(model.frequent)
     assert np.allclose([got[i].score for i in range(306)], want, rtol=1e-9)
     assert got[300].n_tokens == 1 and got[304].n_known == 2
     assert math.isclose(got[300].unigram_score, math.log10((word["</s>"] + 0.1) / (total + 0.1 * (len(word) + 1))))
 
 
+def test_frequent_word_is_spread_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PART_BYTES", 2000)
+    texts = [" ".join(f"the w{i * 50 + k}" for k in range(50)) for i in range(100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model = lm.train(table)
+    sizes = [len(np.load(path)) for path in Path(model.folder).glob("pairs-*-key.npy")]
+    assert sum(sizes) == model.pairs and max(sizes) < model.pairs / 8
+    want, _, _ = brute_scores(texts, texts[:3])
+    got = {r.id: r.score for r in lm.score(table, model).collect()}
+    assert np.allclose([got[i] for i in range(3)], want, rtol=1e-9)
+
+
 def test_no_training_texts(spark):
     table = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id int, text string")
     model = lm.train(table.limit(0))
