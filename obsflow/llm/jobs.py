@@ -33,15 +33,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+#: Words to each side of a phrase's rarest word among which all others count as near it: ten in a row
+#: take up to nine, so a few may be put in between.
+NEAR_WORDS = 12
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of each document that lie in ten-word phrases of benchmark items, and those items."""
+    """Words of each document that lie in ten-word phrases of benchmark items, and those items.
+
+    ``matches`` also lists where a phrase's words only stand near each other, with ``exact`` false; the
+    other columns count exact phrases alone.
+    """
     index = stored(phrases.build_index(read_table(spark, data_dir, "documents")), "index")
-    found = phrases.find_phrases(index, read_table(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
-    hit = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m.start, m.end - 1))))
+    found = phrases.find_phrases(index, read_table(spark, data_dir, "benchmark"), near=NEAR_WORDS)
+    exact = F.filter("matches", lambda m: m.exact)
+    items = F.array_sort(F.array_distinct(F.transform(exact, lambda m: m.item_id.cast("string"))))
+    hit = F.array_distinct(F.flatten(F.transform(exact, lambda m: F.sequence(m.start, m.end - 1))))
     return found.select(F.col("id").alias("doc_id"), "n_words", F.size(hit).cast("long").alias("n_hit"),
                         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-                        (F.size("matches") > 0).alias("contaminated"), "matches")
+                        (F.size(exact) > 0).alias("contaminated"), "matches")
 
 
 #: Session setting that holds the secret key of pseudonyms.

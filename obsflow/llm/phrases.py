@@ -107,10 +107,13 @@ class _Segment:
                     to = np.minimum(np.searchsorted(listed, pivot + k), len(listed) - 1)
                     fits = listed[to] == pivot + k
                 else:
-                    right = np.minimum(np.searchsorted(listed, pivot), len(listed) - 1)
-                    left = np.maximum(right - 1, 0)
-                    closest = np.where(abs(listed[left] - pivot) <= abs(listed[right] - pivot), listed[left], listed[right])
-                    fits = abs(closest - pivot) <= near
+                    # Only postings of the pivot's own document count, however close the next document's are.
+                    doc, to = self.doc_of(pivot), np.searchsorted(listed, pivot)
+                    left, right = listed[np.maximum(to - 1, 0)], listed[np.minimum(to, len(listed) - 1)]
+                    before = np.where((to > 0) & (left >= self.first[doc]), pivot - left, near + 1)
+                    after = np.where((to < len(listed)) & (right < self.first[doc + 1]), right - pivot, near + 1)
+                    closest = np.where(before <= after, left, right)
+                    fits = np.minimum(before, after) <= near
                     low, high = np.minimum(low, closest), np.maximum(high, closest)
                 pivot, low, high = pivot[fits], low[fits], high[fits]
                 if not len(pivot):

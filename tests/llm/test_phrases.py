@@ -1,7 +1,7 @@
 import random
 import re
 
-from obsflow.llm import phrases
+from obsflow.llm import jobs, phrases
 from obsflow.llm.storage import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -62,6 +62,23 @@ def test_near_matches(spark):
     assert got == {1: [(0, 6, False)], 2: [(0, 4, True), (0, 4, False)], 3: []}
 
 
+def test_near_matches_stay_within_their_document(spark):
+    docs = spark.createDataFrame([(1, "d z z z a b c"), (2, "d x"), (3, "a b c")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([("i", "a b c d")], "item_id string, text string")
+    found = phrases.find_phrases(phrases.build_index(docs), items, near=5).collect()
+    assert {r.id: [(m.start, m.end, m.exact) for m in r.matches] for r in found} == {1: [(0, 7, False)], 2: [], 3: []}
+
+
+def test_overlap_lists_near_phrases_but_counts_exact_ones(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    docs = [(1, item), (2, item.replace("five", "five or")), (3, "one two three")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("i", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = {r.doc_id: r for r in jobs.benchmark_overlap(spark, str(tmp_path)).collect()}
+    assert [(got[k].n_hit, got[k].n_items, got[k].contaminated) for k in (1, 2, 3)] == [(10, 1, True), (0, 0, False), (0, 0, False)]
+    assert [[m.exact for m in got[k].matches] for k in (1, 2, 3)] == [[True, False], [False], []]
+
+
 def test_dropping_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "one two three four", "x"), (2, "clean", "y"), (2, "clean", "y"), (None, None, None)],
                                  "doc_id long, text string, segment string")
