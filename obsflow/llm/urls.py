@@ -2,7 +2,7 @@
 
 One variable-order Markov model is fitted to URLs that the rules allow and one to those they block.
 A URL is scored by the difference of their log-likelihoods per character, and the cutoff is the one
-that separates held-out URLs of both kinds best.
+that best separates all URLs of both kinds that the models were not fitted to.
 """
 
 from __future__ import annotations
@@ -130,28 +130,34 @@ def _best_cutoff(held_out: DataFrame) -> float:
     return cutoff
 
 
+def _fitted(labelled: DataFrame) -> Column:
+    """Whether the models learn from a URL: four fifths of the first SAMPLE_URLS of its kind in hash order."""
+    order, short = F.xxhash64("body"), F.length("body") <= SAMPLE_CHARS
+    sampled = F.lit(False)
+    for kind in (True, False):
+        first = labelled.where(short & (F.col("allowed") == kind)).select(order.alias("h"), "body").orderBy("h", "body").limit(SAMPLE_URLS)
+        if last := first.agg(F.max(F.struct("h", "body"))).first()[0]:
+            sampled |= (F.col("allowed") == kind) & ((order < last.h) | ((order == last.h) & (F.col("body") <= last.body)))
+    return short & sampled & (F.pmod(order, F.lit(5)) != 0)
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], page_id: str = "page_id", url: str = "url") -> DataFrame:
     """One row per row of ``pages``: the id, host, path, rule, verdict and score (null under a rule).
 
     Rules decide where they fit.  The models learn from a fixed sample of at most SAMPLE_URLS distinct
-    URLs of each kind; every fifth URL in hash order only sets the cutoff.  If the rules allow or block
-    no URL at all there is nothing to tell apart, and the rest is allowed.
+    URLs of each kind, less every fifth; all other URLs under a rule set the cutoff.  If the rules allow
+    or block no URL at all there is nothing to tell apart, and the rest is allowed.
     """
     host, path = url_parts(F.col(url))
     parts = pages.select(F.col(page_id).alias("id"), F.coalesce(url, F.lit("")).alias("body"), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("ruled", rule_for(F.col("host"), F.col("path"), rules))
     plain = ["id", "host", "path", F.col("ruled.rule").alias("rule")]
-    body = F.concat("host", "path")
-    labelled = (parts.where("ruled is not null").select(body.alias("body"), (F.col("ruled.verdict") == "allow").alias("allowed"))
-                .where(F.length("body") <= SAMPLE_CHARS).distinct())
-    order = F.xxhash64("body")
-    kinds = [labelled.where(F.col("allowed") == kind).orderBy(order, "body").limit(SAMPLE_URLS) for kind in (True, False)]
-    sample = kinds[0].union(kinds[1])
-    held_out = F.pmod(order, F.lit(5)) == 0
-    counts = _counts(sample.where(~held_out))
-    open_urls = parts.where("ruled is null").select("id", "host", "path", body.alias("body"))
+    labelled = parts.where("ruled is not null").select(F.concat("host", "path").alias("body"), (F.col("ruled.verdict") == "allow").alias("allowed")).distinct()
+    fitted = _fitted(labelled)
+    counts = _counts(labelled.where(fitted))
+    open_urls = parts.where("ruled is null").select("id", "host", "path", F.concat("host", "path").alias("body"))
     if counts[True] and counts[False]:
-        cutoff = _best_cutoff(_scored(sample.where(held_out), counts))
+        cutoff = _best_cutoff(_scored(labelled.where(~fitted), counts))
         judged = _scored(open_urls, counts).withColumn("verdict", F.when(F.col("score") >= cutoff, "allow").otherwise("block"))
     else:
         judged = open_urls.withColumns({"score": F.lit(None).cast("double"), "verdict": F.lit("allow")})

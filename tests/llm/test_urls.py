@@ -38,6 +38,15 @@ def test_held_out_urls_are_told_apart(spark):
     assert sum(free) / len(free) > 0.98 and all(got[i].rule is None for i in range(0, 3000, 2))
 
 
+def test_all_urls_not_fitted_set_the_cutoff(spark, monkeypatch):
+    seen, best = [], urls._best_cutoff
+    monkeypatch.setattr(urls, "SAMPLE_URLS", 100)
+    monkeypatch.setattr(urls, "_best_cutoff", lambda held_out: seen.append(held_out.count()) or best(held_out))
+    rows = [(i, f"http://s.{'com' if i % 2 else 'net'}/{i}") for i in range(2000)] + [(2000, "http://s.com/" + "y" * 3000)]
+    urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), RULES)
+    assert 2001 - 200 < seen[0] < 2001 - 100
+
+
 def test_odd_pages(spark):
     rows = spark.createDataFrame([(1, None), (None, "http://x.org/"), (2, "http://a.com/" + "y" * 50000), (2, "http://a.com/")],
                                  "page_id int, url string")
