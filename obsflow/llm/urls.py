@@ -152,10 +152,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], page_id: str
     parts = pages.select(F.col(page_id).alias("id"), F.coalesce(url, F.lit("")).alias("body"), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("ruled", rule_for(F.col("host"), F.col("path"), rules))
     plain = ["id", "host", "path", F.col("ruled.rule").alias("rule")]
-    labelled = parts.where("ruled is not null").select(F.concat("host", "path").alias("body"), (F.col("ruled.verdict") == "allow").alias("allowed")).distinct()
+    labelled = parts.where("ruled is not null").select("body", (F.col("ruled.verdict") == "allow").alias("allowed")).distinct()
     fitted = _fitted(labelled)
     counts = _counts(labelled.where(fitted))
-    open_urls = parts.where("ruled is null").select("id", "host", "path", F.concat("host", "path").alias("body"))
+    open_urls = parts.where("ruled is null").select("id", "host", "path", "body")
     if counts[True] and counts[False]:
         cutoff = _best_cutoff(_scored(labelled.where(~fitted), counts))
         judged = _scored(open_urls, counts).withColumn("verdict", F.when(F.col("score") >= cutoff, "allow").otherwise("block"))

@@ -38,6 +38,14 @@ def test_held_out_urls_are_told_apart(spark):
     assert sum(free) / len(free) > 0.98 and all(got[i].rule is None for i in range(0, 3000, 2))
 
 
+def test_queries_and_urls_without_scheme_count(spark):
+    # Made-up addresses that differ only after the question mark, or have no scheme.
+    rows = [(i, f"http://s{i % 7}.{'com' if i % 2 else 'net'}/p?{'topic=books' if i % 2 else 'win=jackpot'}{i}") for i in range(1000)]
+    rows += [(1000, "http://s.org/p?topic=books5"), (1001, "http://s.org/p?win=jackpot5"), (1002, "s.org/topic=books"), (1003, "s.org/win=jackpot")]
+    got = {r.id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), RULES).collect()}
+    assert [got[i].verdict for i in range(1000, 1004)] == ["allow", "block", "allow", "block"]
+
+
 def test_all_urls_not_fitted_set_the_cutoff(spark, monkeypatch):
     seen, best = [], urls._best_cutoff
     monkeypatch.setattr(urls, "SAMPLE_URLS", 100)
