@@ -20,6 +20,9 @@ SPACED = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 #: Word bytes where words hold ASCII letters, digits and non-ASCII characters only.
 ALPHANUMERIC = ((_BYTES >= 48) & (_BYTES <= 57)) | ((LOWER >= 97) & (LOWER <= 122)) | (_BYTES >= 128)
 
+#: Word bytes where words hold ASCII letters and non-ASCII characters only.
+LETTERS = ((LOWER >= 97) & (LOWER <= 122)) | (_BYTES >= 128)
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xD6E8FEB86659FD93)
 _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
@@ -82,6 +85,14 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     return Words(_hash(data, start, end), doc, start, end, data)
 
 
+def word_strings(words: Words) -> pa.Array:
+    """The words themselves, lower-cased, as a large_string array."""
+    length = words.end - words.start
+    ends = np.concatenate([[0], np.cumsum(length)])
+    at = np.arange(ends[-1]) + np.repeat(words.start - ends[:-1], length)
+    return pa.LargeStringArray.from_buffers(len(length), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(words.data[at]))
+
+
 def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Eight bytes at a time over all words; the few very long words go through a library hash."""
     eight = np.ndarray((len(data) - 7,), "<u8", buffer=data, strides=(1,))
