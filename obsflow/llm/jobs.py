@@ -1,7 +1,7 @@
 """Corpus jobs over a folder with one parquet file per table; each returns its full result.
 
 ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``labels`` (doc_id,
-quality), ``pages`` (page_id, url, html).
+quality), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import language_model, minhash, phrases, pieces, pseudonyms, quality, shards, urls, warc
+from obsflow.llm import (divergence, language_model, minhash, neighbours, phrases, pieces, pseudonyms, quality, shards,
+                         urls, warc)
 from obsflow.llm.storage import stored
 from obsflow.session import new_run_dir
 from obsflow.sources.tables import read_table
@@ -111,3 +112,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.read_records(spark, path)
     return records.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast("long").alias("refers_to"), "uri")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the 50 words that most mark each."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
