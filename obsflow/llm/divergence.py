@@ -1,10 +1,11 @@
 """Audit of how the sources of each language differ in their words, down to the words that tell them apart.
 
-Term statistics are dominated by the strings of terms, so those stay where they are for as long as
-possible.  Tasks write their own counts, text included, to files; everything that is shuffled from
-then on knows a term by a digest of fixed width.  Texts are read again for common terms only: two
-terms that share a digest show as different smallest and largest strings there, and are counted
-apart.  The report's few words get their text at the very end.
+Most terms of a corpus are rare, and their strings are most of what a count of them would move.  So
+strings stay where they are for as long as possible: the documents that hold a term are counted by
+digests of fixed width, and only for digests that are common enough are texts read again.  Two terms
+that share a digest show as different smallest and largest strings there, and are counted apart.
+What is computed from then on still knows terms by their digests; the report's few words get their
+text at the very end.
 
 A group is a source within a language.  Each gives every common term of its language a smoothed
 share, in whole parts of a billion so that sums are exact; two groups differ by the sum of the
@@ -13,7 +14,7 @@ absolute differences of their shares.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.storage import BROADCAST_IDS, stored
-from obsflow.llm.words import LETTERS, split_words, text_slices, word_strings
+from obsflow.llm.words import LETTERS, Words, split_words, text_slices, word_strings
 
 #: Count added to every term of every group, and the whole that shares are parts of.
 PRIOR, WHOLE = 5, 1_000_000_000
@@ -34,54 +35,91 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
-def partial_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, n_docs) of the texts that one task read together; no shuffle.
+def _slices(batch: pa.RecordBatch, text: int, bits: int) -> Iterator[tuple[int, int, Words]]:
+    """First row, number of rows and words of each slice of a batch, hashes cut to ``bits`` bits."""
+    for row, part in text_slices(batch.column(text)):
+        words = split_words(part, LETTERS)
+        if len(words.doc):
+            yield row, len(part), words._replace(hashes=words.hashes >> np.uint64(64 - bits))
 
-    ``docs`` has the columns lang, source and text, none of them null.  Terms are runs of letters A-Z,
-    lower-cased, and non-ASCII characters.
+
+def common_digests(docs: DataFrame, min_docs: int, bits: int = 64) -> DataFrame:
+    """(lang, digest) of terms that may be in at least ``min_docs`` documents of their language.
+
+    Tasks count for themselves first; what is shuffled has no text.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, langs = _codes(batch.column(0))
-            source, sources = _codes(batch.column(1))
-            group = lang * len(sources) + source
-            for row, part in text_slices(batch.column(2)):
-                words = split_words(part, LETTERS)
-                if not len(words.doc):
-                    continue
-                term, terms = _codes(word_strings(words))
-                in_doc, n = np.unique(term * len(part) + words.doc, return_counts=True)
-                term, doc = np.divmod(in_doc, len(part))
-                key, at = np.unique(group[row + doc] * len(terms) + term, return_inverse=True)
-                group_of, term = np.divmod(key, len(terms))
-                lang_of, source_of = np.divmod(group_of, len(sources))
-                yield pa.record_batch([langs.take(pa.array(lang_of)), sources.take(pa.array(source_of)),
-                                       terms.take(pa.array(term)).cast(pa.string()),
-                                       pa.array(np.bincount(at, n).astype(np.int64)), pa.array(np.bincount(at))],
-                                      ["lang", "source", "term", "n", "n_docs"])
+            for row, size, words in _slices(batch, 1, bits):
+                digest, term = np.unique(words.hashes, return_inverse=True)
+                term, doc = np.divmod(np.unique(term * size + words.doc), size)
+                key, n = np.unique(lang[row + doc] * len(digest) + term, return_counts=True)
+                of, term = np.divmod(key, len(digest))
+                yield pa.record_batch([langs.take(pa.array(of)), pa.array(digest[term].view(np.int64)), pa.array(n)],
+                                      ["lang", "digest", "n_docs"])
+
+    return (docs.select("lang", "text").mapInArrow(count, "lang string, digest long, n_docs long").groupBy("lang", "digest")
+            .agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs).select("lang", "digest"))
 
-    return docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, n_docs long")
 
+def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64) -> DataFrame:
+    """(lang, source, digest, term, n, n_docs) of the terms in ``digests``, as counted by single tasks.
+
+    Up to BROADCAST_IDS digests go to the tasks, which then make no strings of other terms; if there
+    are more, the rows of other terms are left out by a join alone.
+    """
+    wanted = None
+    if digests.count() <= BROADCAST_IDS:
+        wanted = np.unique(digests.select("digest").toArrow()["digest"].to_numpy())
+        digests = F.broadcast(digests)
 
-def common_terms(partial: DataFrame, min_docs: int, digest: Callable[[str], Column]) -> tuple[DataFrame, DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, langs = _codes(batch.column(0))
+            source, sources = _codes(batch.column(1))
+            group = lang * len(sources) + source
+            for row, size, words in _slices(batch, 2, bits):
+                if wanted is not None:
+                    digest = words.hashes.view(np.int64)
+                    kept = np.zeros(len(digest), bool)
+                    if len(wanted):
+                        kept = wanted[np.minimum(np.searchsorted(wanted, digest), len(wanted) - 1)] == digest
+                    words = Words(*(x[kept] for x in words[:4]), words.data)
+                term, terms = _codes(word_strings(words))
+                digest = np.zeros(len(terms), np.uint64)
+                digest[term] = words.hashes
+                in_doc, n = np.unique(term * size + words.doc, return_counts=True)
+                term, doc = np.divmod(in_doc, size)
+                key, at = np.unique(group[row + doc] * max(len(terms), 1) + term, return_inverse=True)
+                of, term = np.divmod(key, max(len(terms), 1))
+                yield pa.record_batch([langs.take(pa.array(of // len(sources))), sources.take(pa.array(of % len(sources))),
+                                       pa.array(digest[term].view(np.int64)), terms.take(pa.array(term)).cast(pa.string()),
+                                       pa.array(np.bincount(at, n).astype(np.int64)), pa.array(np.bincount(at).astype(np.int64))],
+                                      ["lang", "source", "digest", "term", "n", "n_docs"])
+
+    columns = "lang string, source string, digest long, term string, n long, n_docs long"
+    return docs.select("lang", "source", "text").mapInArrow(count, columns).join(digests, ["lang", "digest"], "left_semi")
+
+
+def common_terms(docs: DataFrame, min_docs: int, bits: int = 64) -> tuple[DataFrame, DataFrame]:
     """Common terms (lang, digest, split, term) and their counts (lang, source, digest, split, n).
 
-    ``split`` is empty, but for terms that share their digest with another: there it is the term, so
-    that (digest, split) stands for one term in any case.
+    ``docs`` has the columns lang, source and text, none of them null.  Terms are runs of letters A-Z,
+    lower-cased, and non-ASCII characters.  ``split`` is empty, but for terms that share their digest
+    with another: there it is the term, so that (digest, split) stands for one term in any case.
     """
-    partial = stored(partial.withColumn("digest", digest("term")), "term-counts")
     key = ["lang", "digest"]
-    sums = [F.sum(x).alias(x) for x in ("n", "n_docs")]
-    counts = stored(partial.groupBy("source", *key).agg(*sums), "digest-counts")
-    often = counts.groupBy(*key).agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs).select(*key)
-    texts = stored(partial.join(often, key, "left_semi").groupBy(*key)
-                   .agg(F.min("term").alias("term"), F.max("term").alias("last")), "texts")
+    partial = stored(term_counts(docs, stored(common_digests(docs, min_docs, bits), "digests"), bits), "term-counts")
+    texts = stored(partial.groupBy(*key).agg(F.min("term").alias("term"), F.max("term").alias("last")), "texts")
     alone, shared = texts.where("term = last").select(*key, "term"), texts.where("term < last").select(*key)
+    sums = [F.sum(x).alias(x) for x in ("n", "n_docs")]
     apart = stored(partial.join(shared, key, "left_semi").groupBy("source", "term", *key).agg(*sums), "split-counts")
     split = apart.groupBy("term", *key).agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs)
     terms = (alone.select(*key, F.lit("").alias("split"), "term")
              .union(split.select(*key, F.col("term").alias("split"), "term")))
-    found = (counts.join(alone, key, "left_semi").select("lang", "source", "digest", F.lit("").alias("split"), "n")
+    whole = partial.groupBy("source", *key).agg(F.sum("n").alias("n")).join(alone, key, "left_semi")
+    found = (whole.select("lang", "source", "digest", F.lit("").alias("split"), "n")
              .union(apart.join(split, ["term", *key], "left_semi").select("lang", "source", "digest", "term", "n")))
     return stored(terms, "terms"), stored(found, "common-counts")
 
@@ -122,8 +160,7 @@ def _group_differences(rows: DataFrame) -> DataFrame:
             .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
 
 
-def audit_sources(docs: DataFrame, min_docs: int = 30, top: int = 50,
-                  digest: Callable[[str], Column] = F.xxhash64) -> DataFrame:
+def audit_sources(docs: DataFrame, min_docs: int = 30, top: int = 50, digest_bits: int = 64) -> DataFrame:
     """(lang, source, part, item, value, rank) for every group of ``docs`` (lang, source, text).
 
     Part ``pair`` ranks all other sources of the language by their difference; part ``term`` ranks the
@@ -133,7 +170,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 30, top: int = 50,
     without common terms.  Rows that repeat count each time.
     """
     docs = docs.select(*(F.coalesce(x, F.lit("")).alias(x) for x in ("lang", "source", "text")))
-    terms, counts = common_terms(partial_counts(docs), min_docs, digest)
+    terms, counts = common_terms(docs, min_docs, digest_bits)
     key = ["lang", "digest", "split"]
 
     # One row per group and per language; the report has a row for each pair of groups, so they are few.

@@ -31,7 +31,7 @@ from obsflow.llm.storage import stored
 MAX_LISTS, FIT_VECTORS = 4096, 50_000
 #: Queries that measure how many lists are needed.
 SAMPLE_QUERIES = 200
-#: Vectors that one task holds together, and queries that it compares with them.
+#: Most vectors that one task holds together, and queries that it compares with them.
 GROUP_VECTORS, GROUP_QUERIES = 8192, 8192
 #: Blocks of columns, and standard deviations below expectation at which a vector is abandoned.
 COLUMN_BLOCKS, DEVIATIONS = 4, 3.0
@@ -46,6 +46,7 @@ class Index(NamedTuple):
     centroids: np.ndarray
     spread: np.ndarray  # deviation of a list's vectors from its centroid, per dimension
     first: np.ndarray  # place of each list's first vector among all, and their number at the end
+    group: int  # vectors in a group
 
 
 def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -64,15 +65,17 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def build_index(vectors: DataFrame, copies: int) -> Index:
     """Index of a table (id, vector) whose vectors have one length; only ``copies`` rows of equal vectors stay."""
     equal = Window.partitionBy("vector").orderBy("id")
-    kept = stored(vectors.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= copies).drop("copy"), "vectors")
-    n = kept.count()
-    lists = max(2, min(MAX_LISTS, round(n**0.5)))
-    ready = kept.withColumn("features", array_to_vector(F.col("vector").cast("array<double>")))
-    sample = ready.where(F.pmod(F.xxhash64("id"), F.lit(n)) < FIT_VECTORS)
-    model = KMeans(k=lists, initMode="random", maxIter=8, seed=1).fit(sample)
-    centroids = np.stack(model.clusterCenters())
-
-    placed = stored(model.transform(ready).select(F.col("prediction").alias("list"), "id", "vector"), "lists")
+    kept = stored(vectors.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= copies), "vectors")
+    n, different = kept.agg(F.count("*"), F.count_if(F.col("copy") == 1)).first()
+    if different > 1:
+        ready = kept.withColumn("features", array_to_vector(F.col("vector").cast("array<double>")))
+        sample = ready.where((F.col("copy") == 1) & (F.pmod(F.xxhash64("id"), F.lit(n)) < FIT_VECTORS))
+        model = KMeans(k=max(2, min(MAX_LISTS, round(n**0.5))), initMode="random", maxIter=8, seed=1).fit(sample)
+        centroids, placed = np.stack(model.clusterCenters()), model.transform(ready)
+    else:  # copies of one vector make one list
+        centroids, placed = np.array([kept.first()["vector"]], np.float64), kept.withColumn("prediction", F.lit(0))
+
+    placed = stored(placed.select(F.col("prediction").alias("list"), "id", "vector"), "lists")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     sizes = {r.list: r for r in placed.groupBy("list").agg(F.count("*").alias("n"), F.avg(square).alias("square")).collect()}
     size = np.array([sizes[k].n if k in sizes else 0 for k in range(len(centroids))])
@@ -85,7 +88,8 @@ def build_index(vectors: DataFrame, copies: int) -> Index:
     starts = F.array(*(F.lit(int(x)) for x in first))
     at = F.element_at(starts, F.col("list") + 1)
     place = at + F.pmod(F.xxhash64("id"), F.element_at(starts, F.col("list") + 2) - at)
-    return Index(placed.withColumn("group", F.floor(place / GROUP_VECTORS).cast("int")), centroids, spread, first)
+    group = min(GROUP_VECTORS, max(1024, n // 64))
+    return Index(placed.withColumn("group", F.floor(place / group).cast("int")), centroids, spread, first, group)
 
 
 def _promise(index: Index, queries: np.ndarray) -> np.ndarray:
@@ -173,7 +177,7 @@ def _search(index: Index, queries: DataFrame, k: int, ranks: slice) -> DataFrame
             number = chosen.ravel()
             query = np.repeat(np.arange(len(batch)), chosen.shape[1])
             number, query = (x[np.diff(index.first)[number] > 0] for x in (number, query))
-            low, high = index.first[number] // GROUP_VECTORS, (index.first[number + 1] - 1) // GROUP_VECTORS
+            low, high = index.first[number] // index.group, (index.first[number + 1] - 1) // index.group
             n = high - low + 1
             at = np.repeat(np.arange(len(n)), n)
             group = low[at] + np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)

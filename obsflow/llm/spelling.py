@@ -58,7 +58,7 @@ def _shared(left: list[str], right: list[str], width: int) -> np.ndarray:
 
 
 def _near_in_bundle(bundle: pa.Table) -> pa.Table:
-    """Pairs of near words within the blocks of a bundle."""
+    """Ordered pairs of near words within the blocks of a bundle."""
     bundle = bundle.sort_by([("shorter", "ascending"), ("block", "ascending")])
     words = bundle["word"].to_pylist()
     back = [w[::-1] for w in words]
@@ -114,7 +114,8 @@ def near_words(words: DataFrame, part: int = PART) -> DataFrame:
                      F.xxhash64(*key, F.least("part", "with"), F.greatest("part", "with")).alias("block")))
     dealt = stored(dealt, "blocks")
     bundles = dealt.count() // BUNDLE + 1
-    return (dealt.groupBy(F.pmod("block", F.lit(bundles)).alias("bundle"))
+    # By rows, not by their few bytes: comparing takes much longer than reading.
+    return (dealt.withColumn("bundle", F.pmod("block", F.lit(bundles))).repartition(bundles // 8 + 1, "bundle").groupBy("bundle")
             .applyInArrow(_near_in_bundle, "word string, near string, near_n long"))
 
 

@@ -3,7 +3,6 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from obsflow.llm import divergence, jobs
 
@@ -48,10 +47,12 @@ def rows():
                                    ("a", "12 _", "xx"), ("b", None, "xx")]
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.xxhash64(term) % 4], ids=["wide", "colliding"])
-def test_audit_equals_counts_of_strings(spark, rows, digest):
+@pytest.mark.parametrize("bits", [64, 2], ids=["wide digests", "colliding digests"])
+@pytest.mark.parametrize("sent", [2_000_000, 0], ids=["digests sent", "digests joined"])
+def test_audit_equals_counts_of_strings(spark, rows, bits, sent, monkeypatch):
+    monkeypatch.setattr(divergence, "BROADCAST_IDS", sent)
     docs = spark.createDataFrame([(*row, 0) for row in rows], SCHEMA)
-    got = divergence.audit_sources(docs, min_docs=8, top=4, digest=digest)
+    got = divergence.audit_sources(docs, min_docs=8, top=4, digest_bits=bits)
     assert got.columns == ["lang", "source", "part", "item", "value", "rank"]
     assert sorted(map(tuple, got.collect())) == brute_audit(rows, 8, 4)
 
