@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.storage import BROADCAST_IDS, stored
-from obsflow.llm.words import LETTERS, Words, split_words, text_slices, word_strings
+from obsflow.llm.words import LETTERS, Words, split_words, text_slices, tidy, word_strings
 
 #: Count added to every term of every group, and the whole that shares are parts of.
 PRIOR, WHOLE = 5, 1_000_000_000
@@ -48,6 +48,7 @@ def common_digests(docs: DataFrame, min_docs: int, bits: int = 64) -> DataFrame:
 
     Tasks count for themselves first; what is shuffled has no text.
     """
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, langs = _codes(batch.column(0))
@@ -74,6 +75,7 @@ def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64) -> DataFram
         wanted = np.unique(digests.select("digest").toArrow()["digest"].to_numpy())
         digests = F.broadcast(digests)
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, langs = _codes(batch.column(0))
@@ -135,6 +137,7 @@ def _group_differences(rows: DataFrame) -> DataFrame:
     Each row is a term: its language, the shares of all groups without it, and the places and shares
     of those that have it.
     """
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, langs = _codes(batch.column(0))

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from obsflow.llm.graph import connected_components
 from obsflow.llm.storage import select_ids, stored
-from obsflow.llm.words import SPACED, join_hashes, mix, split_words, text_slices
+from obsflow.llm.words import SPACED, join_hashes, mix, split_words, text_slices, tidy
 
 #: Two texts of similarity 0.8 share no band with probability (1 - 0.8 ** 4) ** 32 = 5e-8.
 BANDS, ROWS = 32, 4
@@ -74,6 +74,7 @@ def band_keys(distinct: np.ndarray) -> np.ndarray:
 
 def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
     """id, n_shingles, same (fingerprint of the set) and bands (none for an empty set) of each row."""
+    @tidy
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in text_slices(batch.column(1)):
@@ -94,6 +95,7 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame
 
 def shingle_sets(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
     """id and full set of shingle hashes of each row."""
+    @tidy
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in text_slices(batch.column(1)):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from obsflow.llm.storage import stored
+from obsflow.llm.words import tidy
 
 #: Most lists, and most vectors that their centroids are fitted on.
 MAX_LISTS, FIT_VECTORS = 4096, 50_000
@@ -169,6 +170,7 @@ def _search(index: Index, queries: DataFrame, k: int, ranks: slice) -> DataFrame
     """
     vectors, index = index.vectors, index._replace(vectors=None)
 
+    @tidy
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
@@ -211,6 +213,7 @@ def lists_needed(index: Index, queries: DataFrame, k: int, recall: float) -> int
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).toArrow()
     matrix, ids = _matrix(sample["vector"]).astype(np.float64), sample["id"].combine_chunks()
 
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
 from obsflow.llm.storage import select_ids, stored
-from obsflow.llm.words import ALPHANUMERIC, split_words, text_slices
+from obsflow.llm.words import ALPHANUMERIC, split_words, text_slices, tidy
 
 #: Bytes of text in a segment of several documents.
 SEGMENT_BYTES = 2 << 20
@@ -36,6 +36,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     Rows with null or empty texts are in the index without words; repeated ids stay separate rows.
     Store the index before searching it: segments get new names whenever they are built anew.
     """
+    @tidy
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in text_slices(batch.column(1), SEGMENT_BYTES):
@@ -136,6 +137,7 @@ def _merged(doc: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarra
 def _search_block(index: DataFrame, items: pa.Table, window: int, near: int | None) -> DataFrame:
     phrases = _Phrases(items[0].combine_chunks(), items[1].combine_chunks(), window)
 
+    @tidy
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in range(len(batch)):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from obsflow.llm.words import text_slices
+from obsflow.llm.words import text_slices, tidy
 
 SPACE = "▁"
 NORMAL, BYTE, UNUSED = 1, 6, 5
@@ -207,6 +207,11 @@ class Transducer:
         return np.frombuffer(b"".join([known(s) or find(s) for s in self.segments.findall(
             self.prefix + text.replace(" ", SPACE))]), np.int32)
 
+    def forget(self) -> None:
+        """Drop what is remembered of the texts so far."""
+        self.free.clear()
+        self.known.clear()
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
         text = b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace")
@@ -217,7 +222,7 @@ _COMPILED: dict[bytes, Transducer] = {}
 
 
 def compiled(model: bytes) -> Transducer:
-    """The transducer of ``model``; a worker keeps the latest one, with what it remembers, for later tasks."""
+    """The transducer of ``model``; a worker keeps the latest one for later tasks."""
     if model not in _COMPILED:
         _COMPILED.clear()
         _COMPILED[model] = Transducer(model)
@@ -232,11 +237,13 @@ def _per_text(docs: DataFrame, source: str, into: str, kind, model: bytes, conve
     kept = [names.index(f.name) for f in fields]
     at = names.index(source)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(model)
         for batch in batches:
             for row, part in _parts(batch.column(at)):
                 yield pa.record_batch([*(batch.column(k).slice(row, len(part)) for k in kept), convert(transducer, part)], schema.names)
+        transducer.forget()
 
     return docs.mapInArrow(run, schema)
 

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.llm.storage import stored
+from obsflow.llm.storage import BROADCAST_IDS, stored
 
 #: Measure -> level at which it counts as severity 1.
 NOMINAL_LEVELS = {"symbols": 0.05, "capitals": 0.4, "repeated_words": 0.15, "repeated_lines": 0.3}
@@ -164,13 +164,20 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     cutoffs and once for the result.  Repeated rows and extra columns are returned as they come.
     """
     name = F.coalesce(F.col(f"row.`{stratum}`").cast("string"), F.lit(""))
-    counted = (docs.select(F.struct("*").alias("row"), text_counts(text).alias("counts"))
-               .select("row", "counts", name.alias("stratum")))
+    counts = text_counts(text)
+    if store is None:
+        # No filter on counts is moved below an explode, where it would count every text again.
+        counts = F.explode(F.array(counts))
+    counted = docs.select(F.struct("*").alias("row"), counts.alias("counts")).select("row", "counts", name.alias("stratum"))
     if store is not None:
         counted = store(counted)
     good = (labels.where("quality is not null").groupBy(F.col(doc_id).alias("labelled_id"))
             .agg((F.max("quality") > 0).alias("good")))
-    scored = counted.select("stratum", F.col(f"row.`{doc_id}`").alias("id"), "counts")
+    scored = counted
+    if store is None and good.count() <= BROADCAST_IDS:
+        # Only texts with a label are counted for the cutoffs.
+        scored = counted.join(F.broadcast(good.select("labelled_id")), F.col(f"row.`{doc_id}`") == F.col("labelled_id"), "left_semi")
+    scored = scored.select("stratum", F.col(f"row.`{doc_id}`").alias("id"), "counts")
     labelled = (scored.join(good, F.col("id") == F.col("labelled_id"))
                 .where(~fails_base_rules(F.col("counts"))).select("stratum", severity(F.col("counts")).alias("score"), "good"))
     # Read back from a file, the cutoffs have a known size: Spark sends few of them to the documents
@@ -183,5 +190,5 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with their own columns; texts are counted once."""
-    return judge(docs, labels, store=lambda df: stored(df, "quality"), **options).where("kept").select("row.*")
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns."""
+    return judge(docs, labels, **options).where("kept").select("row.*")
