@@ -7,7 +7,6 @@ character counts as a word byte.  All texts of a slice are handled by a few nump
 from __future__ import annotations
 
 import ctypes
-import functools
 import hashlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -31,20 +30,22 @@ _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 _LONG_WORD = 4096
 
 
-_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``work`` on a task's batches, after which its Python worker gives freed memory back to the system.
+    """``work`` on a task's batches, after which its Python worker releases memory.
 
     Workers stay for later tasks and would otherwise hold the most they ever needed.
     """
-    @functools.wraps(work)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        if _TRIM:
-            _TRIM(0)
+        release_memory()
     return run
 
 
