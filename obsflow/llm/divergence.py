@@ -64,9 +64,11 @@ def common_digests(docs: DataFrame, min_docs: int, bits: int = 64) -> DataFrame:
             .agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs).select("lang", "digest"))
 
 
-def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64) -> DataFrame:
+def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64, sources: bool = True, texts: bool = True) -> DataFrame:
     """(lang, source, digest, term, n, n_docs) of the terms in ``digests``, as counted by single tasks.
 
+    Without ``sources`` the source is empty, without ``texts`` the term is null and terms of equal
+    digests count as one; that leaves fewer rows.
     Up to BROADCAST_IDS digests go to the tasks, which then make no strings of other terms; if there
     are more, the rows of other terms are left out by a join alone.
     """
@@ -79,8 +81,8 @@ def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, langs = _codes(batch.column(0))
-            source, sources = _codes(batch.column(1))
-            group = lang * len(sources) + source
+            source, names = _codes(batch.column(1) if sources else pa.array([""] * len(batch)))
+            group = lang * len(names) + source
             for row, size, words in _slices(batch, 2, bits):
                 if wanted is not None:
                     digest = words.hashes.view(np.int64)
@@ -88,14 +90,18 @@ def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64) -> DataFram
                     if len(wanted):
                         kept = wanted[np.minimum(np.searchsorted(wanted, digest), len(wanted) - 1)] == digest
                     words = Words(*(x[kept] for x in words[:4]), words.data)
-                term, terms = _codes(word_strings(words))
-                digest = np.zeros(len(terms), np.uint64)
-                digest[term] = words.hashes
+                if texts:
+                    term, terms = _codes(word_strings(words))
+                    digest = np.zeros(len(terms), np.uint64)
+                    digest[term] = words.hashes
+                else:
+                    digest, term = np.unique(words.hashes, return_inverse=True)
+                    terms = pa.nulls(len(digest), pa.string())
                 in_doc, n = np.unique(term * size + words.doc, return_counts=True)
                 term, doc = np.divmod(in_doc, size)
                 key, at = np.unique(group[row + doc] * max(len(terms), 1) + term, return_inverse=True)
                 of, term = np.divmod(key, max(len(terms), 1))
-                yield pa.record_batch([langs.take(pa.array(of // len(sources))), sources.take(pa.array(of % len(sources))),
+                yield pa.record_batch([langs.take(pa.array(of // len(names))), names.take(pa.array(of % len(names))),
                                        pa.array(digest[term].view(np.int64)), terms.take(pa.array(term)).cast(pa.string()),
                                        pa.array(np.bincount(at, n).astype(np.int64)), pa.array(np.bincount(at).astype(np.int64))],
                                       ["lang", "source", "digest", "term", "n", "n_docs"])
@@ -112,18 +118,20 @@ def common_terms(docs: DataFrame, min_docs: int, bits: int = 64) -> tuple[DataFr
     with another: there it is the term, so that (digest, split) stands for one term in any case.
     """
     key = ["lang", "digest"]
-    partial = stored(term_counts(docs, stored(common_digests(docs, min_docs, bits), "digests"), bits), "term-counts")
-    texts = stored(partial.groupBy(*key).agg(F.min("term").alias("term"), F.max("term").alias("last")), "texts")
+    often = stored(common_digests(docs, min_docs, bits), "digests")
+    texts = stored(term_counts(docs, often, bits, sources=False).groupBy(*key)
+                   .agg(F.min("term").alias("term"), F.max("term").alias("last")), "texts")
     alone, shared = texts.where("term = last").select(*key, "term"), texts.where("term < last").select(*key)
-    sums = [F.sum(x).alias(x) for x in ("n", "n_docs")]
-    apart = stored(partial.join(shared, key, "left_semi").groupBy("source", "term", *key).agg(*sums), "split-counts")
-    split = apart.groupBy("term", *key).agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    terms = (alone.select(*key, F.lit("").alias("split"), "term")
-             .union(split.select(*key, F.col("term").alias("split"), "term")))
-    whole = partial.groupBy("source", *key).agg(F.sum("n").alias("n")).join(alone, key, "left_semi")
-    found = (whole.select("lang", "source", "digest", F.lit("").alias("split"), "n")
-             .union(apart.join(split, ["term", *key], "left_semi").select("lang", "source", "digest", "term", "n")))
-    return stored(terms, "terms"), stored(found, "common-counts")
+    terms = alone.select(*key, F.lit("").alias("split"), "term")
+    counts = (term_counts(docs, alone.select(*key), bits, texts=False).groupBy("source", *key).agg(F.sum("n").alias("n"))
+              .select("lang", "source", "digest", F.lit("").alias("split"), "n"))
+    if not shared.isEmpty():
+        apart = stored(term_counts(docs, shared, bits).groupBy("source", "term", *key)
+                       .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")), "split-counts")
+        split = apart.groupBy("term", *key).agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+        terms = terms.union(split.select(*key, F.col("term").alias("split"), "term"))
+        counts = counts.union(apart.join(split, ["term", *key], "left_semi").select("lang", "source", "digest", "term", "n"))
+    return stored(terms, "terms"), stored(counts, "common-counts")
 
 
 def _share(n: str, total: str) -> Column:
