@@ -49,6 +49,17 @@ def band_join(left: DataFrame, right: DataFrame, *, left_date: str, right_date:
     return exploded.join(r, on=[*keys, "_band"], how=how)
 
 
+def within_bands(candidates: DataFrame, anchors: DataFrame, *, anchor_date: str, cand_date: str,
+                 keys: Sequence[str] = (), days: int = 1) -> DataFrame:
+    """The candidates that some anchor can match: equal keys, and dated within ``days`` of it.
+
+    Worth its join where anchors are few, such as a batch of late rows spread over many years.
+    """
+    dates = band_dates(anchor_date, days, anchors.schema[anchor_date].dataType)
+    bands = anchors.select(*keys, F.explode(dates).alias(cand_date)).distinct()
+    return candidates.join(bands, [*keys, cand_date], "left_semi")
+
+
 def reduce_candidates(candidates: DataFrame, *, keys: Sequence[str], date: str, depth: str,
                       values: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
     """One row per (keys, date, depth) holding each column's first valid value.

@@ -13,8 +13,10 @@ window runs within the block, and the copies are dropped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,18 +160,24 @@ def ordered_split(df: DataFrame, pos: str, n: int, train: float = 0.7, val: floa
                          .otherwise(F.lit("test")))
 
 
-def score_windows(windows: DataFrame, make_predict_fn, length: int, width: int,
-                  features: str = "features", batch_size: int = 256, name: str = "prediction") -> DataFrame:
-    """Apply an already trained sequence model to every window, in Arrow batches.
+def score_windows(df: DataFrame, pos: str, features: Sequence[str], label: str, length: int,
+                  score: Callable[[np.ndarray, int], np.ndarray], block: int = 1024) -> DataFrame:
+    """Prediction of an already trained model for every window of ``length`` rows that has a next row.
 
-    ``make_predict_fn`` is called once per Python worker and returns a function from
-    a NumPy array of shape (batch, length * width) to one prediction per row; it may
-    reshape to (batch, length, width) for a recurrent network.  Windows are
-    flattened JVM-side, so only the model's own work runs in Python.
+    Output: pos (of the window's first row), label (of the row after it) and prediction.  ``score``
+    gets the features of consecutive rows, one row each, and ``length``, and returns one number per
+    window, the last row left out.  Each task gets the rows of a block once, not once per window.
     """
-    from pyspark.ml.functions import predict_batch_udf
-    from pyspark.sql import types as T
-
-    udf = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
-                            input_tensor_shapes=[[length * width]])
-    return windows.withColumn(name, udf(F.flatten(F.col(features))))
+    rows = df.select(F.col(pos).cast("long").alias("_p"), F.col(label).cast("double").alias("_y"),
+                     *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(features)])
+
+    def score_block(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_p")
+        if len(table) <= length:
+            return pa.table({"pos": pa.array([], pa.int64()), "label": pa.array([], pa.float64()), "prediction": pa.array([], pa.float64())})
+        matrix = np.column_stack([table[f"_f{i}"].to_numpy() for i in range(len(features))])
+        return pa.table({"pos": table["_p"].slice(0, len(table) - length), "label": table["_y"].slice(length),
+                         "prediction": score(matrix, length)})
+
+    return (with_halo(rows, "_p", max(block, length), before=length).groupBy("_block")
+            .applyInArrow(score_block, "pos long, label double, prediction double"))

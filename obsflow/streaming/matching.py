@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions.scalar import parse_compact_date
 from obsflow.operators.clean import sentinel_to_null
+from obsflow.operators.match import within_bands
 from obsflow.plans.matching import match_to_reduced, reduce_sources
 from obsflow.presets import MATCH_COLUMNS, PRODUCTION_COLUMNS
 
@@ -57,6 +58,9 @@ def match_batch(batch: DataFrame, pig_reduced: DataFrame, bot_reduced: DataFrame
         years = (F.col("_year") >= F.lit(span["lo"].year - 1)) & (F.col("_year") <= F.lit(span["hi"].year + 1))
         pig_reduced = pig_reduced.where(years & F.col("_band").between(lo, hi))
         bot_reduced = bot_reduced.where(years & F.col("_band").between(lo, hi))
+        # Late rows stretch that range over years, of which they need a few days at their stations.
+        pig_reduced, bot_reduced = (within_bands(r, prod, anchor_date="sample_date", cand_date="_band", keys=["station"])
+                                    for r in (pig_reduced, bot_reduced))
     matches = match_to_reduced(prod, pig_reduced.drop("_year"), bot_reduced.drop("_year"))
     return prod.join(matches, "row_id", "left").select(*PRODUCTION_COLUMNS, *MATCH_COLUMNS)
 

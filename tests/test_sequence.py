@@ -58,18 +58,11 @@ def test_holdout_exact_disjoint_and_stable(spark):
         assert len(test) == 21 and len({r.row_id for r in a if r.run == run}) == 101
 
 
-def test_score_windows_applies_model_per_batch(spark):
+def test_score_windows_across_blocks(spark):
     from obsflow.operators.sequence import score_windows
 
-    df = spark.range(300).select(F.col("id").alias("pos"), F.col("id").cast("double").alias("f"),
-                                 F.col("id").cast("double").alias("y"))
-    windows = sliding_sequences(df, "pos", ["f"], "y", 4)
-
-    def make_predict_fn():
-        # A stand-in for a trained network: the mean of the window.
-        def predict(x):
-            return x.mean(axis=1)
-        return predict
-
-    got = score_windows(windows, make_predict_fn, length=4, width=1).collect()
-    assert len(got) == 296 and all(abs(r.prediction - (r.pos + 1.5)) < 1e-9 for r in got)
+    rows = spark.range(40).selectExpr("id as pos", "id * 2.0 as x", "id * 1.0 as y")
+    sums = lambda steps, length: [float(steps[k:k + length].sum()) for k in range(len(steps) - length)]
+    got = {r.pos: (r.label, r.prediction) for r in score_windows(rows, "pos", ["x"], "y", 4, sums, block=7).collect()}
+    assert got == {w: (w + 4.0, 2.0 * (4 * w + 6)) for w in range(36)}
+    assert score_windows(rows.limit(3), "pos", ["x"], "y", 4, sums).count() == 0

@@ -177,6 +177,8 @@ def test_minmax_scaling(spark, sf01, tables):
     n, length = len(c), 100
     train = c[c["pos"] < math.floor(0.7 * (n - length)) + length]
     got = sequences.minmax_scaled_features(spark, sf01).toPandas()
+    assert set(got["variable"]) == {"year", "month", "day", "sin_doy", "cos_doy", "depth", "temp", "sal", "o2", "no3", "po4",
+                                    "poc", "pon", "bac", "pp"}
     for v in sequences.SCALED_VARIABLES:
         lo, hi = float(train[v].min()), float(train[v].max())
         span = hi - lo if hi != lo else 1.0
@@ -184,3 +186,29 @@ def test_minmax_scaling(spark, sf01, tables):
         x = c[v].to_numpy(dtype=float)
         assert np.allclose(g["value"].to_numpy(dtype=float), x, rtol=0, atol=0)
         assert np.allclose(g["scaled"].to_numpy(dtype=float), (x - lo) / span, rtol=1e-12, atol=1e-12), v
+
+
+def test_recurrent_network_equals_a_plain_loop(spark, sf01, tables):
+    """A few windows step by step, straight from the table of weights."""
+    weights = spark.read.parquet(f"{sf01}/network_weights.parquet").toPandas()
+    c = tables["C"].sort_values("pos")
+    names = ["year", "month", "day", "sin_doy", "cos_doy", "depth", "temp", "sal", "o2", "no3", "po4", "poc", "pon", "bac", "pp"]
+    x = c[names].to_numpy(dtype=float)
+    train = x[:math.floor(0.7 * (len(x) - 100)) + 100]
+    low, span = train.min(axis=0), np.ptp(train, axis=0)
+    span[span == 0] = 1
+    scaled = (x - low) / span
+
+    def sent(layer, kind, values, units):
+        w = weights[(weights["layer"] == layer) & (weights["kind"] == kind)]
+        return np.bincount(w["to_unit"], w["weight"] * np.asarray(values)[w["from_unit"]], minlength=units)
+
+    got = sequences.score_sequences(spark, sf01).toPandas().set_index("pos").sort_index()
+    assert list(got.index) == list(range(len(x) - 100)) and np.array_equal(got["actual"], x[100:, -1])
+    for start in (0, len(x) // 2, len(x) - 101):
+        one, two = np.zeros(128), np.zeros(64)
+        for step in scaled[start:start + 100, :-1]:
+            one = np.tanh(sent("recurrent_1", "input", step, 128) + sent("recurrent_1", "state", one, 128) + sent("recurrent_1", "bias", [1], 128))
+            two = np.tanh(sent("recurrent_2", "input", one, 64) + sent("recurrent_2", "state", two, 64) + sent("recurrent_2", "bias", [1], 64))
+        out = sent("output", "input", two, 1) + sent("output", "bias", [1], 1)
+        assert np.isclose(got["prediction"][start], out[0] * span[-1] + low[-1], rtol=1e-9)
