@@ -28,6 +28,8 @@ from obsflow.llm.words import LETTERS, Words, split_words, text_slices, tidy, wo
 PRIOR, WHOLE = 5, 1_000_000_000
 #: Shares held at once while groups are compared, some 64 MB with their differences.
 _BLOCK = 4_000_000
+#: Bytes of text counted together: larger slices leave fewer partial counts.
+SLICE_BYTES = 12 << 20
 
 
 def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -37,7 +39,7 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def _slices(batch: pa.RecordBatch, text: int, bits: int) -> Iterator[tuple[int, int, Words]]:
     """First row, number of rows and words of each slice of a batch, hashes cut to ``bits`` bits."""
-    for row, part in text_slices(batch.column(text)):
+    for row, part in text_slices(batch.column(text), SLICE_BYTES):
         words = split_words(part, LETTERS)
         if len(words.doc):
             yield row, len(part), words._replace(hashes=words.hashes >> np.uint64(64 - bits))
@@ -68,7 +70,7 @@ def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64, sources: bo
     """(lang, source, digest, term, n, n_docs) of the terms in ``digests``, as counted by single tasks.
 
     Without ``sources`` the source is empty, without ``texts`` the term is null and terms of equal
-    digests count as one; that leaves fewer rows.
+    digests count as one; that leaves fewer rows.  Either way, n_docs is null then.
     Up to BROADCAST_IDS digests go to the tasks, which then make no strings of other terms; if there
     are more, the rows of other terms are left out by a join alone.
     """
@@ -97,13 +99,17 @@ def term_counts(docs: DataFrame, digests: DataFrame, bits: int = 64, sources: bo
                 else:
                     digest, term = np.unique(words.hashes, return_inverse=True)
                     terms = pa.nulls(len(digest), pa.string())
-                in_doc, n = np.unique(term * size + words.doc, return_counts=True)
-                term, doc = np.divmod(in_doc, size)
-                key, at = np.unique(group[row + doc] * max(len(terms), 1) + term, return_inverse=True)
+                key = group[row + words.doc] * max(len(terms), 1) + term
+                if sources and texts:
+                    in_doc = np.unique(key * size + words.doc)
+                    n_docs = pa.array(np.unique(in_doc // size, return_counts=True)[1])
+                key, n = np.unique(key, return_counts=True)
+                if not (sources and texts):
+                    n_docs = pa.nulls(len(key), pa.int64())
                 of, term = np.divmod(key, max(len(terms), 1))
                 yield pa.record_batch([langs.take(pa.array(of // len(names))), names.take(pa.array(of % len(names))),
                                        pa.array(digest[term].view(np.int64)), terms.take(pa.array(term)).cast(pa.string()),
-                                       pa.array(np.bincount(at, n).astype(np.int64)), pa.array(np.bincount(at).astype(np.int64))],
+                                       pa.array(n), n_docs],
                                       ["lang", "source", "digest", "term", "n", "n_docs"])
 
     columns = "lang string, source string, digest long, term string, n long, n_docs long"
