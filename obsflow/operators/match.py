@@ -102,13 +102,14 @@ def nearest_valid_join(anchors: DataFrame, candidates: DataFrame, *, anchor_id:
 def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anchor_date: str,
                   anchor_depth: str, values: Sequence[str], keys: Sequence[str] = (),
                   tie_break: Sequence[str] | Mapping[str, Sequence[str]] = ("row_id",), days: int = 1,
-                  with_depth: bool = False) -> DataFrame:
+                  with_depth: bool = False, with_source: bool = False) -> DataFrame:
     """:func:`nearest_valid_join` against candidates already reduced by :func:`reduce_candidates`.
 
     Reduced candidates can be stored once and matched by many anchor batches.
     Reduced tables of several sources can be unioned (``allowMissingColumns``) and
     matched in one join and one aggregate; ``tie_break`` then maps each value column
-    to its own source's tie-break columns.
+    to its own source's tie-break columns.  With ``with_source``, ``<col>_source`` names the
+    candidate that a value came from: its tie-break columns, ``date`` and ``depth``.
     """
     a = (anchors
          .where(F.col(anchor_date).isNotNull() & F.col(anchor_depth).isNotNull())
@@ -122,16 +123,18 @@ def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anc
     # Candidates come before anchors of the same depth in both directions.
     day = Window.partitionBy(*keys, "_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     above, below = day.orderBy("_depth", "_anchor"), day.orderBy(F.desc("_depth"), "_anchor")
-    near = rows.select("_aid", "_depth", "_anchor", *[
+    near = rows.select("_aid", "_band", "_depth", "_anchor", *[
         F.last(f"_c_{v}", ignorenulls=True).over(w).alias(f"{side}_{v}")
         for side, w in (("_above", above), ("_below", below)) for v in values]).where("_anchor = 1")
 
+    date = [F.col("_band").alias("b")] if with_source else []
+
     def ranked(side: str, v: str) -> Column:
         """Gap and tie-break of a candidate, then what is taken from it."""
         c = F.col(f"{side}_{v}")
         value = c[f"_v_{v}"]
         return F.when(c.isNotNull(), F.struct(F.abs(F.col("_depth") - c["d"]).alias("g"), *[value[t].alias(f"t{i}") for i, t in enumerate(ties[v])],
-                                              value["v"].alias("v"), c["d"].alias("d")))
+                                              value["v"].alias("v"), c["d"].alias("d"), *date))
 
     aggs = [F.min(F.least(ranked("_above", v), ranked("_below", v))).alias(f"_m_{v}") for v in values]
     best = near.groupBy("_aid").agg(*aggs)
@@ -140,6 +143,9 @@ def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anc
         cols.append(F.col(f"_m_{v}.v").alias(v))
         if with_depth:
             cols += [F.col(f"_m_{v}.d").alias(f"{v}_depth"), F.col(f"_m_{v}.g").alias(f"{v}_gap")]
+        if with_source:
+            cols.append(F.struct(*[F.col(f"_m_{v}.t{i}").alias(t) for i, t in enumerate(ties[v])],
+                                 F.col(f"_m_{v}.b").alias("date"), F.col(f"_m_{v}.d").alias("depth")).alias(f"{v}_source"))
     return best.select(*cols)
 
 

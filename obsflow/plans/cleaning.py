@@ -154,18 +154,22 @@ def _production_pp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chauvenet_pp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production rows whose pp passes one-tailed Chauvenet over the whole table, with z."""
-    p = _production_pp(spark, data_dir)
+    return screened_pp(_production_pp(spark, data_dir)).select("row_id", "pp", "z")
+
+
+def screened_pp(p: DataFrame) -> DataFrame:
+    """The rows whose pp passes one-tailed Chauvenet over all of them, with z."""
     s = p.agg(F.count(F.lit(1)).alias("n"), F.avg("pp").alias("mean"),
               F.stddev_pop("pp").alias("sd")).first()
     limit = chauvenet_limit(s["n"])
     present = p.where(F.col("pp").isNotNull())
     if s["mean"] is None:
-        return present.select("row_id", "pp", F.lit(None).cast("double").alias("z")).limit(0)
+        return present.withColumn("z", F.lit(None).cast("double"))
     z = abs_zscore("pp", F.lit(s["mean"]), F.lit(s["sd"]))
     out = present.withColumn("z", z)
     if s["sd"] and s["sd"] > 0:
         out = out.where(F.abs(F.col("pp") - F.lit(s["mean"])) <= F.lit(limit * s["sd"]))
-    return out.select("row_id", "pp", "z")
+    return out
 
 
 def chauvenet_two_tail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,12 @@ def areal_production(spark: SparkSession, data_dir: str) -> DataFrame:
     Samples at one depth are averaged, and the area is that under the straight lines between the
     depths.  Dates with fewer than two depths have no area and are left out.
     """
-    p = tables.production(spark, data_dir).where("pp is not null and depth is not null and sample_date is not null")
+    return depth_integral(tables.production(spark, data_dir))
+
+
+def depth_integral(production: DataFrame) -> DataFrame:
+    """:func:`areal_production` of the given production rows (station, sample_date, depth and pp)."""
+    p = production.where("pp is not null and depth is not null and sample_date is not null")
     levels = p.groupBy("station", "sample_date", "depth").agg(F.avg("pp").alias("pp"))
     day = Window.partitionBy("station", "sample_date").orderBy("depth")
     slab = (F.col("depth") - F.lag("depth").over(day)) * (F.col("pp") + F.lag("pp").over(day)) / 2

@@ -8,7 +8,7 @@ production rows on row_id, so every production row appears exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.scalar import parse_compact_date, snap_to_levels
@@ -46,7 +46,7 @@ def reduce_sources(pigment_rows: DataFrame, bottle_rows: DataFrame,
 
 
 def match_to_reduced(production: DataFrame, pig_reduced: DataFrame, bot_reduced: DataFrame,
-                     same_month: bool = False, with_depth: bool = False) -> DataFrame:
+                     same_month: bool = False, with_depth: bool = False, with_source: bool = False) -> DataFrame:
     """Matched values keyed by production row_id, from reduced candidates.
 
     ``production`` needs row_id, station, yymmdd_in, sample_date and depth.  Rows
@@ -55,7 +55,7 @@ def match_to_reduced(production: DataFrame, pig_reduced: DataFrame, bot_reduced:
     anchors = _date_key(production.select("row_id", "station", "yymmdd_in", "sample_date", "depth"),
                         "sample_date", "yymmdd_in", same_month)
     common = dict(anchor_id="row_id", anchor_date="_key", anchor_depth="depth", keys=["station"], days=1,
-                  with_depth=with_depth)
+                  with_depth=with_depth, with_source=with_source)
     # Both sources in one band join and one aggregate; each column ranks ties in its own file order.
     both = pig_reduced.unionByName(bot_reduced, allowMissingColumns=True)
     ties = {**{c: ["file", "line_no"] for c in PIGMENT_MATCH_COLUMNS},
@@ -123,6 +123,32 @@ def nearest_chl_match(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("row_id", "chl", "chl_depth", F.col("chl_gap").alias("depth_gap")))
 
 
+def match_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample behind every matched value, and how far it lies from the production row.
+
+    Matching has no depth limit, so a value may come from far below or above.  One row per production
+    row and variable with a value.  Bottle samples are named by ``source_row_id``, pigment samples by
+    ``file`` and ``line_no``; gaps are the sample's depth and date minus the production row's.
+    """
+    prod = tables.production(spark, data_dir)
+    reduced = reduce_sources(pigment_candidates(spark, data_dir), bottle_candidates(spark, data_dir))
+    matches = match_to_reduced(prod, *reduced, with_source=True)
+
+    def found(v: str) -> Column:
+        source = F.col(f"{v}_source")
+        pigment = v in PIGMENT_MATCH_COLUMNS
+        return F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"),
+                        (F.lit(None).cast("long") if pigment else source["row_id"]).alias("source_row_id"),
+                        (source["file"] if pigment else F.lit(None).cast("string")).alias("file"),
+                        (source["line_no"] if pigment else F.lit(None).cast("long")).alias("line_no"),
+                        (source["depth"] - F.col("_depth")).alias("depth_gap"),
+                        F.date_diff(source["date"], "_date").alias("day_gap"))
+
+    anchors = prod.select("row_id", F.col("depth").alias("_depth"), F.col("sample_date").alias("_date"))
+    return (anchors.join(matches, "row_id").select("row_id", F.inline(F.array(*[found(v) for v in MATCH_COLUMNS])))
+            .where(F.col("value").isNotNull()))
+
+
 def band_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each production row's candidate band in bottle, and how many have a valid temp."""
     prod = tables.production(spark, data_dir).select("row_id", "station", "sample_date")
@@ -189,10 +215,9 @@ def _band_key_sql(date: str, raw: str, same_month: bool) -> str:
     return f"case when {date} is not null then {raw} end" if same_month else date
 
 
-def _match_production_sql(same_month: bool = False) -> str:
+def _match_tables_sql(same_month: bool = False) -> str:
+    """Production rows p, bottle samples b and pigment samples pg, cleaned and with their band keys."""
     bottle_cols = ", ".join(f"{_clean_sql(c)} as {c}" for c in BOTTLE_MATCH_COLUMNS)
-    picks = [_nearest_sql("pg", "chl", "s.file, s.line_no")]
-    picks += [_nearest_sql("b", c, "s.row_id") for c in BOTTLE_MATCH_COLUMNS]
     return f"""
 with p0 as (select row_id, station, yymmdd_in,
                    cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,
@@ -210,7 +235,13 @@ with p0 as (select row_id, station, yymmdd_in,
      pg0 as (select file, line_no, station, ymd,
                     cast(try_strptime(cast(nullif(ymd, -999) as varchar), '%Y%m%d') as date) as d,
                     {_clean_sql("depth")} as depth, {_clean_sql("chl")} as chl from raw),
-     pg as (select *, {_band_key_sql("d", "ymd", same_month)} as k from pg0)
+     pg as (select *, {_band_key_sql("d", "ymd", same_month)} as k from pg0)"""
+
+
+def _match_production_sql(same_month: bool = False) -> str:
+    picks = [_nearest_sql("pg", "chl", "s.file, s.line_no")]
+    picks += [_nearest_sql("b", c, "s.row_id") for c in BOTTLE_MATCH_COLUMNS]
+    return f"""{_match_tables_sql(same_month)}
 select p.row_id, {", ".join(picks)}
 from p"""
 
@@ -222,6 +253,22 @@ MATCH_PRODUCTION_SQL = _match_production_sql()
 MATCH_PRODUCTION_SAME_MONTH_SQL = _match_production_sql(same_month=True)
 
 
+def _match_provenance_sql() -> str:
+    def picked(v: str) -> str:
+        pigment = v in PIGMENT_MATCH_COLUMNS
+        source, names, ties = (("pg", "null::bigint as source_row_id, s.file, s.line_no", "s.file, s.line_no") if pigment
+                               else ("b", "s.row_id as source_row_id, null::varchar as file, null::bigint as line_no", "s.row_id"))
+        return f"""select p.row_id, '{v}' as variable, m.* from p, lateral (
+    select s.{v} as value, {names}, s.depth - p.depth as depth_gap, date_diff('day', p.d, s.d) as day_gap
+    from {source} s where s.station = p.station and s.d between p.d - 1 and p.d + 1 and p.depth is not null
+      and s.depth is not null and s.{v} is not null order by abs(s.depth - p.depth), {ties} limit 1) m"""
+    return _match_tables_sql() + "\n" + "\nunion all ".join(picked(v) for v in MATCH_COLUMNS)
+
+
+# DuckDB statement of the samples behind the matched values: a lateral top-1 per variable.
+MATCH_PROVENANCE_SQL = _match_provenance_sql()
+
+
 def _nearest_chl_sql() -> str:
     return f"""
 with p as (select row_id, station, cast(try_strptime(cast(yymmdd_in as varchar), '%Y%m%d') as date) as d,

@@ -19,12 +19,13 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.functions.scalar import calendar_parts, residual
 from obsflow.models import fit as fitting
 from obsflow.models.evaluate import metric_summary as _metric_summary
 from obsflow.models.evaluate import negative_share as _negative_share
 from obsflow.models.evaluate import period_bias, run_period_matrix, scores
 from obsflow.models.holdout import repeated_holdout, repeated_holdout_linear
-from obsflow.models.least_squares import fit_by_group
+from obsflow.models.least_squares import fit_by_group, fit_on_earlier, linear_prediction, with_coefficients
 from obsflow.models.split import holdout_assignment as _assignment
 from obsflow.models.split import with_split
 from obsflow.operators.stats import histogram, kernel_density
@@ -33,6 +34,7 @@ from obsflow.presets import (BOOSTED, FIT_PARALLELISM, FOREST_REPEATED, FOREST_S
                              LABEL, LINEAR_SPLIT_SEED, RUNS, TEST_FRACTION, TREE_SPLIT_SEED,
                              linear_features, tree_features)
 from obsflow.session import input_version, memo, new_run_dir, staged
+from obsflow.sources import tables
 
 log = logging.getLogger(__name__)
 
@@ -119,6 +121,36 @@ def linear_run_coefficients(spark: SparkSession, data_dir: str, set_name: str =
     return coefs.select(F.col("run").cast("int").alias("run"), F.inline(terms))
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the linear model on each year's rows of set C after a fit on all earlier years."""
+    feats = linear_features("C")
+    rows = feature_set(spark, data_dir, "C").select("year", LABEL, *feats)
+    coefs = fit_on_earlier(rows, "year", feats, LABEL)
+    tested = with_coefficients(rows, coefs, ["year"]).select("year", F.col("_b_n_train").alias("n_train"),
+                                                             F.col(LABEL).alias("actual"), linear_prediction(coefs, feats).alias("prediction"))
+    scored = tested.withColumn("residual", residual("actual", "prediction"))
+    bias = scored.groupBy("year", "n_train").agg(F.avg("residual").alias("bias"))
+    return scores(scored, ["year"]).join(bias, "year").select("year", "n_train", "n_test", "bias", "rmse", "r2")
+
+
+def estimate_bottle_pp(spark: SparkSession, data_dir: str, settings: dict = BOOSTED) -> DataFrame:
+    """Production estimated for the bottle samples that have the model's variables.
+
+    Boosted trees are fitted once on all of set C.  Samples deeper than its deepest row are left out,
+    as the model has seen nothing like them.
+    """
+    train = feature_set(spark, data_dir, "C")
+    deepest = train.agg(F.max("depth")).first()[0]
+    samples = tables.bottle(spark, data_dir)
+    samples = samples.withColumns({"bac": F.col("bact"), **calendar_parts("sample_date")})
+    feats = features_for("boosted", "C")
+    wanted = samples.na.drop(subset=feats).where(F.col("depth") <= F.lit(deepest))
+    if deepest is None:
+        return wanted.select("row_id", "station", "sample_date", "depth", F.lit(None).cast("double").alias("pp_estimate"))
+    model = fitting.fit(train, feats, fitting.make_estimator("boosted", TREE_SPLIT_SEED, LABEL, **settings))
+    return model.transform(wanted).select("row_id", "station", "sample_date", "depth", F.col("prediction").alias("pp_estimate"))
+
+
 def forest_single_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest of 300 deep trees on set C, scored on a seeded test fifth."""
     return _single_scored(spark, data_dir, "forest")

@@ -31,6 +31,13 @@ PIGMENT_FIELDS = [
 PIGMENT_LONG_FIELDS = ("id", "yyyymmdd", "time")
 PIGMENT_PREAMBLE_LINES = 51
 
+# Fields of a data line in a station's production and bottle files, which name the station in their path.
+PRODUCTION_FILE_FIELDS = [c for c in PRODUCTION_COLUMNS if c not in ("row_id", "station", "loaded_at")]
+BOTTLE_FILE_FIELDS = ["id", "yyyymmdd", "decy", "time", "latn", "lonw", "qf", "depth", *BOTTLE_VARIABLES]
+PRODUCTION_PREAMBLE_LINES = 39
+BOTTLE_PREAMBLE_LINES = 60
+TEXT_LONG_FIELDS = (*PIGMENT_LONG_FIELDS, "yymmdd_in", "yymmdd_out", "hhmm_in", "hhmm_out")
+
 # Variables attached to each production row by matching: chlorophyll from the
 # pigment files, the rest from bottle samples.
 PIGMENT_MATCH_COLUMNS = ["chl"]

@@ -4,7 +4,7 @@ import os
 import duckdb
 import pytest
 
-from obsflow.plans import cleaning, ingest, matching
+from obsflow.plans import cleaning, ingest, matching, revisions
 from obsflow.presets import MATCH_COLUMNS
 
 CASES = [
@@ -24,6 +24,8 @@ CASES = [
     ("ingest_pigment_text", ingest.ingest_pigment_text, ingest.INGEST_PIGMENT_TEXT_SQL),
     ("first_rows", ingest.first_rows, ingest.FIRST_ROWS_SQL),
     ("bottle_column_stats", ingest.bottle_column_stats, ingest.BOTTLE_COLUMN_STATS_SQL),
+    ("match_provenance", matching.match_provenance, matching.MATCH_PROVENANCE_SQL),
+    ("revised_values", revisions.revised_values, revisions.REVISED_VALUES_SQL),
     ("nearest_chl_match", matching.nearest_chl_match, matching.NEAREST_CHL_MATCH_SQL),
     ("trim_matched", cleaning.trim_matched, cleaning.TRIM_MATCHED_SQL),
     ("station_depth_series", matching.station_depth_series, matching.STATION_DEPTH_SERIES_SQL),
