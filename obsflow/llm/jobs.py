@@ -7,6 +7,7 @@ quality), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding).
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from obsflow.llm import (divergence, language_model, minhash, neighbours, phrases, pieces, pseudonyms, quality, shards,
                          urls, warc)
 from obsflow.llm.storage import stored
-from obsflow.session import new_run_dir
+from obsflow.session import memo, new_run_dir
 from obsflow.sources.tables import read_table
 
 
@@ -62,10 +63,17 @@ URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
              ("net/fr/", "block"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in KEY_SETTING; without one, a random key that lasts as long as the application.
+
+    Pseudonyms under a random key can't be undone, but aren't linked with those of other runs either.
+    """
+    return spark.conf.get(KEY_SETTING, None) or memo(spark).setdefault(KEY_SETTING, secrets.token_hex(32))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with personal data replaced under the key in KEY_SETTING (a trial key if unset)."""
-    docs = read_table(spark, data_dir, "documents")
-    return pseudonyms.pseudonymise(docs, spark.conf.get(KEY_SETTING, "trial key"))
+    """Every document with personal data replaced under :func:`pseudonym_key`."""
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:

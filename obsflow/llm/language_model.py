@@ -40,6 +40,7 @@ class Model(NamedTuple):
 
     pairs_by_count and words_by_contexts hold how many pairs occur (and words follow) 1, 2, 3, 4 times.
     frequent holds the sorted hashes of words whose pairs lie in several parts, and spread in how many.
+    files names the arrays there are, so that a lost one is an error and not taken for an empty part.
     """
 
     folder: str
@@ -51,6 +52,7 @@ class Model(NamedTuple):
     words_by_contexts: tuple[int, ...]
     frequent: np.ndarray
     spread: np.ndarray
+    files: frozenset[str]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,7 +214,19 @@ def train(docs: DataFrame, text: str = "text") -> Model:
             .groupBy("part").applyInArrow(write_words, "sums array<long>").collect())
     tokens, pairs, *by_count = next((r.sums[1:] for r in rows if r.sums[0] == 0), [0] * 6)
     words, _, *by_contexts = np.sum([[0] * 6, *(r.sums[1:] for r in rows if r.sums[0] == 1)], axis=0).tolist()
-    return Model(folder, bits, tokens, words, pairs, tuple(by_count), tuple(by_contexts), frequent, spread)
+    return Model(folder, bits, tokens, words, pairs, tuple(by_count), tuple(by_contexts), frequent, spread,
+                 _written(folder, words=words, pairs=pairs))
+
+
+def _written(folder: str, **rows: int) -> frozenset[str]:
+    """Names of the arrays in ``folder``; raises unless the tables hold as many rows as were written."""
+    files = frozenset(name for name in os.listdir(folder) if name.endswith(".npy"))
+    for table, n in rows.items():
+        keys = [name for name in files if name.startswith(f"{table}-") and name.endswith("-key.npy")]
+        found = sum(len(np.load(os.path.join(folder, name), mmap_mode="r")) for name in keys)
+        if found != n:
+            raise RuntimeError(f"{folder} holds {found} of {n} {table}; spark.checkpoint.dir must be shared by all executors")
+    return files
 
 
 class _Table:
@@ -223,8 +237,9 @@ class _Table:
 
     def _load(self, part: int) -> list[np.ndarray]:
         if part not in self.parts:
-            paths = [os.path.join(self.model.folder, f"{self.name}-{part}-{c}.npy") for c in ("key", *self.columns)]
-            self.parts[part] = [np.load(p, mmap_mode="r") for p in paths] if os.path.exists(paths[0]) else []
+            names = [f"{self.name}-{part}-{c}.npy" for c in ("key", *self.columns)]
+            self.parts[part] = ([np.load(os.path.join(self.model.folder, n), mmap_mode="r") for n in names]
+                                if names[0] in self.model.files else [])
         return self.parts[part]
 
     def find(self, dealt_by: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:

@@ -47,7 +47,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _hash(key: str, *parts: str) -> str:
     """A keyed 60-bit number for the parts."""
-    return f"cast(conv(substr(sha2(concat_ws(':', '{key}', {', '.join(parts)}), 256), 1, 15), 16, 10) as bigint)"
+    return f"cast(conv(substr(sha2(concat_ws(':', {key}, {', '.join(parts)}), 256), 1, 15), 16, 10) as bigint)"
 
 
 def _permuted(key: str, kind: str, left: str, right: str, left_size: str, right_size: str) -> str:
@@ -163,11 +163,10 @@ def _numbers_replaced(key: str) -> str:
     return f"array_join(transform({parts}, (part, place) -> if(place % 2 = 1, part, {other})), '')"
 
 
-def pseudonymised(text: str, key: str) -> Column:
-    """The column ``text`` with personal data replaced under the secret ``key``; null stays null."""
-    key = key.replace("\\", "\\\\").replace("'", "\\'")
-    local = f"translate(substr(sha2(concat_ws(':', '{key}', 'mail', lower(m)), 256), 1, 16), '0123456789', 'ghijklmnop')"
-    secret = f"substr(repeat(sha2(concat_ws(':', '{key}', 'secret', m), 256), length(m) div 64 + 1), 1, length(m))"
+def _pseudonymised(text: str, key: str) -> Column:
+    """The column ``text`` with personal data replaced under the secret in the column ``key``."""
+    local = f"translate(substr(sha2(concat_ws(':', {key}, 'mail', lower(m)), 256), 1, 16), '0123456789', 'ghijklmnop')"
+    secret = f"substr(repeat(sha2(concat_ws(':', {key}, 'secret', m), 256), length(m) div 64 + 1), 1, length(m))"
     column = "`" + text.replace("`", "``") + "`"
     mailed = f"if(contains(t, '@'), {_replaced('t', EMAIL, local)}, t)"
     hidden = f"if(t rlike '[0-9]', {_replaced('t', SECRET, secret)}, t)"
@@ -176,5 +175,13 @@ def pseudonymised(text: str, key: str) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced; all rows and other columns stay as they are."""
-    return docs.withColumn(text, pseudonymised(text, key))
+    """``docs`` with personal data in ``text`` replaced; all rows and other columns stay as they are.
+
+    Null and empty texts stay so.  The secret ``key`` comes from a table of one row, so neither query
+    plans nor event logs show it.
+    """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    hidden = docs.withColumn("__pseudonym_key", secret).withColumn(text, _pseudonymised(text, "__pseudonym_key"))
+    return hidden.drop("__pseudonym_key")

@@ -4,6 +4,8 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
+from pyspark.errors import PythonException
 
 from obsflow.llm import language_model as lm
 
@@ -70,3 +72,14 @@ def test_no_training_texts(spark):
     model = lm.train(table.limit(0))
     assert [r.n_known for r in lm.score(table, model).collect()] == [0, 0, 0]
     assert lm.score(table.limit(0), model).count() == 0
+
+
+def test_lost_file_is_an_error(spark):
+    table = spark.createDataFrame([(1, "a b c"), (2, "b c d")], "doc_id int, text string")
+    model = lm.train(table)
+    lost = next(Path(model.folder).glob("pairs-*-key.npy"))
+    lost.rename(f"{lost}.away")
+    with pytest.raises(PythonException, match="No such file"):
+        lm.score(table, model).collect()
+    with pytest.raises(RuntimeError, match="shared"):
+        lm._written(model.folder, pairs=model.pairs)

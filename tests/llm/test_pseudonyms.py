@@ -1,6 +1,9 @@
 import re
 from datetime import date
 
+import pytest
+
+from obsflow.llm import jobs
 from obsflow.llm.pseudonyms import pseudonymise
 
 # All names, numbers and credentials below are made up for the tests.
@@ -80,6 +83,22 @@ def test_month_first_dates(spark):
     assert "03/25/1984" not in got[1] and "03.25.1984" not in got[1] and shape(got[1]) == "born 99/99/9999, 99.99.9999"
 
 
+def test_key_is_needed_and_hidden(spark, capsys):
+    rows = spark.createDataFrame([(1, "988-555-2485", "x"), (1, "988-555-2485", "x"), (2, None, None)], "doc_id int, text string, key string")
+    hidden = pseudonymise(rows, "hush'hush")
+    hidden.explain("extended")
+    assert "hush" not in capsys.readouterr().out
+    one, two, none = hidden.orderBy("doc_id").collect()
+    assert one == two and one.text != "988-555-2485" and one.key == "x" and tuple(none) == (2, None, None)
+    assert pseudonymise(rows.limit(0), "k").columns == rows.columns and pseudonymise(rows.limit(0), "k").count() == 0
+    with pytest.raises(ValueError):
+        pseudonymise(rows, "")
+
+
+def test_random_key_lasts_as_long_as_the_application(spark):
+    assert jobs.pseudonym_key(spark) == jobs.pseudonym_key(spark) and len(jobs.pseudonym_key(spark)) == 64
+
+
 def test_other_text_stays(spark):
     texts = ["", None, "no data here, 42 of 1,000 at 3.14", "4111111111111112 fails its check", "2021-02-30", "31/02/2021", "13/13/2021", "999.1.1.1",
              "version 1.2.3.4.5", "x" * 100000 + " é\n", "@ a@b 12:30", "build 20240101 id_4111111111111111"]
