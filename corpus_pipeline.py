@@ -31,11 +31,12 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format; n_chars follows the new text."""
-    key = spark.conf.get(jobs.KEY_SETTING, "trial key")
-    hidden = docs.withColumn("__hidden", pseudonyms.pseudonymised("text", key))
-    grown = F.coalesce(F.char_length("__hidden") - F.char_length("text"), F.lit(0))
-    return hidden.withColumns({"n_chars": F.col("n_chars") + grown, "text": F.col("__hidden")}).select(*docs.columns)
+    """Replace personal data by pseudonyms of the same format; n_chars, if there, follows the new text."""
+    hidden = pseudonyms.pseudonymise(docs.withColumn("__length", F.char_length("text")), jobs.pseudonym_key(spark))
+    if "n_chars" in docs.columns:
+        grown = F.coalesce(F.char_length("text") - F.col("__length"), F.lit(0))
+        hidden = hidden.withColumn("n_chars", F.col("n_chars") + grown)
+    return hidden.select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
