@@ -32,6 +32,8 @@ PART_BYTES, HELD_PAIRS = 8 << 20, 1_000_000
 SAMPLE = 0.001
 #: Odd step of the golden ratio: its multiples lie far apart among all hashes.
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Parts of a table that a worker keeps mapped, as systems limit the number of mappings of a process.
+MAPPED_PARTS = 4096
 BLOCKS = "part int, first binary, second binary, n binary, m binary"
 
 
@@ -229,6 +231,14 @@ def _written(folder: str, **rows: int) -> frozenset[str]:
     return files
 
 
+def _mapped(path: str) -> np.ndarray:
+    """The array of a .npy file, mapped into memory; the file is closed, so a model of many files can be read at once."""
+    with pa.memory_map(path) as file:
+        np.lib.format.read_magic(file)
+        _, _, kind = np.lib.format.read_array_header_1_0(file)
+        return np.frombuffer(file.read_buffer(), kind)
+
+
 class _Table:
     """Columns of one table of the model, found by hash; parts are mapped when first touched."""
 
@@ -237,8 +247,10 @@ class _Table:
 
     def _load(self, part: int) -> list[np.ndarray]:
         if part not in self.parts:
+            if len(self.parts) >= MAPPED_PARTS:
+                self.parts.clear()
             names = [f"{self.name}-{part}-{c}.npy" for c in ("key", *self.columns)]
-            self.parts[part] = ([np.load(os.path.join(self.model.folder, n), mmap_mode="r") for n in names]
+            self.parts[part] = ([_mapped(os.path.join(self.model.folder, n)) for n in names]
                                 if names[0] in self.model.files else [])
         return self.parts[part]
 

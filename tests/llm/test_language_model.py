@@ -1,4 +1,5 @@
 import math
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -67,6 +68,18 @@ def test_frequent_word_is_spread_over_parts(spark, monkeypatch):
     assert np.allclose([got[i] for i in range(3)], want, rtol=1e-9)
 
 
+def test_reading_many_parts_keeps_no_file_open(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PART_BYTES", 200)
+    table = spark.createDataFrame([(i, f"w{i} v{i} u{i} common") for i in range(300)], "doc_id int, text string")
+    model = lm.train(table)
+    words = lm._Table(model, "words", ("n", "contexts"))
+    keys = np.concatenate([np.load(path) for path in Path(model.folder).glob("words-*-key.npy")])
+    before = len(os.listdir("/proc/self/fd"))
+    n, _ = words.find(keys, keys)
+    assert n.min() > 0 and n.sum() == model.tokens and len(words.parts) > 20
+    assert len(os.listdir("/proc/self/fd")) < before + 20
+
+
 def test_no_training_texts(spark):
     table = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id int, text string")
     model = lm.train(table.limit(0))
