@@ -60,29 +60,34 @@ def within_bands(candidates: DataFrame, anchors: DataFrame, *, anchor_date: str,
     return candidates.join(bands, [*keys, cand_date], "left_semi")
 
 
+def _spread(df: DataFrame, partitions: int | None, *by: str) -> DataFrame:
+    return df.repartition(partitions, *by) if partitions else df
+
+
 def reduce_candidates(candidates: DataFrame, *, keys: Sequence[str], date: str, depth: str,
-                      values: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+                      values: Sequence[str], tie_break: Sequence[str], partitions: int | None = None) -> DataFrame:
     """One row per (keys, date, depth) holding each column's first valid value.
 
     Output columns: keys, ``_band`` (the date), ``_cdepth``, and per value column a
     struct ``_v_<col>`` = (value, tie-break...) or NULL when no row is valid.
+    ``partitions`` spreads the rows over that many, as in :func:`match_reduced`.
     """
     tie = [F.col(t) for t in tie_break]
     aggs = []
     for v in values:
         order = F.when(F.col(v).isNotNull(), F.struct(*tie))
         aggs.append(F.min_by(F.struct(F.col(v).alias("v"), *tie), order).alias(f"_v_{v}"))
-    return (candidates
-            .where(F.col(date).isNotNull() & F.col(depth).isNotNull())
-            .groupBy(*keys, F.col(date).alias("_band"), F.col(depth).alias("_cdepth"))
-            .agg(*aggs))
+    group = [*keys, "_band", "_cdepth"]
+    dated = (candidates.where(F.col(date).isNotNull() & F.col(depth).isNotNull())
+             .withColumns({"_band": F.col(date), "_cdepth": F.col(depth)}))
+    return _spread(dated, partitions, *group).groupBy(*group).agg(*aggs)
 
 
 def nearest_valid_join(anchors: DataFrame, candidates: DataFrame, *, anchor_id: str,
                        anchor_date: str, anchor_depth: str, cand_date: str, cand_depth: str,
                        values: Sequence[str], keys: Sequence[str] = (),
                        tie_break: Sequence[str] = ("row_id",), days: int = 1,
-                       with_depth: bool = False) -> DataFrame:
+                       with_depth: bool = False, partitions: int | None = None) -> DataFrame:
     """Per anchor row, each value column from its nearest valid candidate in depth.
 
     ``anchors`` and ``candidates`` must already carry missing values as NULL and the
@@ -93,16 +98,16 @@ def nearest_valid_join(anchors: DataFrame, candidates: DataFrame, *, anchor_id:
     Anchors missing a date or depth are left out; callers left-join the result.
     """
     reduced = reduce_candidates(candidates, keys=keys, date=cand_date, depth=cand_depth,
-                                values=values, tie_break=tie_break)
+                                values=values, tie_break=tie_break, partitions=partitions)
     return match_reduced(anchors, reduced, anchor_id=anchor_id, anchor_date=anchor_date,
                          anchor_depth=anchor_depth, values=values, keys=keys, tie_break=tie_break,
-                         days=days, with_depth=with_depth)
+                         days=days, with_depth=with_depth, partitions=partitions)
 
 
 def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anchor_date: str,
                   anchor_depth: str, values: Sequence[str], keys: Sequence[str] = (),
                   tie_break: Sequence[str] | Mapping[str, Sequence[str]] = ("row_id",), days: int = 1,
-                  with_depth: bool = False, with_source: bool = False) -> DataFrame:
+                  with_depth: bool = False, with_source: bool = False, partitions: int | None = None) -> DataFrame:
     """:func:`nearest_valid_join` against candidates already reduced by :func:`reduce_candidates`.
 
     Reduced candidates can be stored once and matched by many anchor batches.
@@ -110,6 +115,8 @@ def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anc
     matched in one join and one aggregate; ``tie_break`` then maps each value column
     to its own source's tie-break columns.  With ``with_source``, ``<col>_source`` names the
     candidate that a value came from: its tie-break columns, ``date`` and ``depth``.
+    A task sorts its rows by depth in memory; more ``partitions`` than the session's keep its share
+    small on large tables.
     """
     a = (anchors
          .where(F.col(anchor_date).isNotNull() & F.col(anchor_depth).isNotNull())
@@ -119,7 +126,7 @@ def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anc
     offered = reduced.na.drop(subset=list(keys)) if keys else reduced
     offered = offered.select(*keys, "_band", F.col("_cdepth").alias("_depth"), F.lit(0).alias("_anchor"), *[
         F.when(F.col(f"_v_{v}").isNotNull(), F.struct(F.col("_cdepth").alias("d"), f"_v_{v}")).alias(f"_c_{v}") for v in values])
-    rows = a.unionByName(offered, allowMissingColumns=True)
+    rows = _spread(a.unionByName(offered, allowMissingColumns=True), partitions, *keys, "_band")
     # Candidates come before anchors of the same depth in both directions.
     day = Window.partitionBy(*keys, "_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     above, below = day.orderBy("_depth", "_anchor"), day.orderBy(F.desc("_depth"), "_anchor")
@@ -137,7 +144,7 @@ def match_reduced(anchors: DataFrame, reduced: DataFrame, *, anchor_id: str, anc
                                               value["v"].alias("v"), c["d"].alias("d"), *date))
 
     aggs = [F.min(F.least(ranked("_above", v), ranked("_below", v))).alias(f"_m_{v}") for v in values]
-    best = near.groupBy("_aid").agg(*aggs)
+    best = _spread(near, partitions, "_aid").groupBy("_aid").agg(*aggs)
     cols = [F.col("_aid").alias(anchor_id)]
     for v in values:
         cols.append(F.col(f"_m_{v}.v").alias(v))

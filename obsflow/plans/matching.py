@@ -20,6 +20,17 @@ from obsflow.session import staged
 from obsflow.sources import tables
 
 _PRODUCTION_OUT = PRODUCTION_COLUMNS
+# Rows that one task of the match sorts: some 400 MB with all thirteen variables.
+ROWS_PER_TASK = 200_000
+
+
+def match_partitions(spark: SparkSession, data_dir: str) -> int | None:
+    """Partitions that keep a matching task's rows bounded, or None where the session's number is enough."""
+    production, *candidates = (tables.read_table(spark, data_dir, name).count()
+                               for name in ("production", "bottle", "pigment_lines"))
+    # Each production row looks for samples on three dates.
+    wanted = -(-(3 * production + sum(candidates)) // ROWS_PER_TASK)
+    return wanted if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def _date_key(df: DataFrame, date_col: str, raw_col: str, same_month: bool) -> DataFrame:
@@ -29,8 +40,8 @@ def _date_key(df: DataFrame, date_col: str, raw_col: str, same_month: bool) -> D
     return df.withColumn("_key", F.col(date_col))
 
 
-def reduce_sources(pigment_rows: DataFrame, bottle_rows: DataFrame,
-                   same_month: bool = False) -> tuple[DataFrame, DataFrame]:
+def reduce_sources(pigment_rows: DataFrame, bottle_rows: DataFrame, same_month: bool = False,
+                   partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Pigment and bottle candidates reduced to one row per station, date key and depth.
 
     ``pigment_rows`` needs station, yyyymmdd, depth, chl, file and line_no;
@@ -40,13 +51,14 @@ def reduce_sources(pigment_rows: DataFrame, bottle_rows: DataFrame,
     pig = pigment_rows.withColumn("sample_date", parse_compact_date("yyyymmdd"))
     pig = _date_key(pig, "sample_date", "yyyymmdd", same_month)
     bot = _date_key(bottle_rows, "sample_date", "yyyymmdd", same_month)
-    common = dict(keys=["station"], date="_key", depth="depth")
+    common = dict(keys=["station"], date="_key", depth="depth", partitions=partitions)
     return (reduce_candidates(pig, values=PIGMENT_MATCH_COLUMNS, tie_break=["file", "line_no"], **common),
             reduce_candidates(bot, values=BOTTLE_MATCH_COLUMNS, tie_break=["row_id"], **common))
 
 
 def match_to_reduced(production: DataFrame, pig_reduced: DataFrame, bot_reduced: DataFrame,
-                     same_month: bool = False, with_depth: bool = False, with_source: bool = False) -> DataFrame:
+                     same_month: bool = False, with_depth: bool = False, with_source: bool = False,
+                     partitions: int | None = None) -> DataFrame:
     """Matched values keyed by production row_id, from reduced candidates.
 
     ``production`` needs row_id, station, yymmdd_in, sample_date and depth.  Rows
@@ -55,7 +67,7 @@ def match_to_reduced(production: DataFrame, pig_reduced: DataFrame, bot_reduced:
     anchors = _date_key(production.select("row_id", "station", "yymmdd_in", "sample_date", "depth"),
                         "sample_date", "yymmdd_in", same_month)
     common = dict(anchor_id="row_id", anchor_date="_key", anchor_depth="depth", keys=["station"], days=1,
-                  with_depth=with_depth, with_source=with_source)
+                  with_depth=with_depth, with_source=with_source, partitions=partitions)
     # Both sources in one band join and one aggregate; each column ranks ties in its own file order.
     both = pig_reduced.unionByName(bot_reduced, allowMissingColumns=True)
     ties = {**{c: ["file", "line_no"] for c in PIGMENT_MATCH_COLUMNS},
@@ -65,10 +77,10 @@ def match_to_reduced(production: DataFrame, pig_reduced: DataFrame, bot_reduced:
 
 
 def match_sources(production: DataFrame, pigment_rows: DataFrame, bottle_rows: DataFrame,
-                  same_month: bool = False, with_depth: bool = False) -> DataFrame:
+                  same_month: bool = False, with_depth: bool = False, partitions: int | None = None) -> DataFrame:
     """Matched values keyed by production row_id (rows without a usable date or depth omitted)."""
-    pig_reduced, bot_reduced = reduce_sources(pigment_rows, bottle_rows, same_month)
-    return match_to_reduced(production, pig_reduced, bot_reduced, same_month, with_depth)
+    pig_reduced, bot_reduced = reduce_sources(pigment_rows, bottle_rows, same_month, partitions)
+    return match_to_reduced(production, pig_reduced, bot_reduced, same_month, with_depth, partitions=partitions)
 
 
 def pigment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +96,7 @@ def matched_table(spark: SparkSession, data_dir: str, same_month: bool = False)
     """Every production row (missing as NULL) with the thirteen matched columns."""
     prod = tables.production(spark, data_dir)
     matches = match_sources(prod, pigment_candidates(spark, data_dir), bottle_candidates(spark, data_dir),
-                            same_month=same_month)
+                            same_month=same_month, partitions=match_partitions(spark, data_dir))
     return (prod.join(matches, "row_id", "left")
             .select(*_PRODUCTION_OUT, *MATCH_COLUMNS))
 
@@ -118,7 +130,7 @@ def nearest_chl_match(spark: SparkSession, data_dir: str) -> DataFrame:
     pig = pig.withColumn("sample_date", parse_compact_date("yyyymmdd"))
     m = nearest_valid_join(prod, pig, anchor_id="row_id", anchor_date="sample_date", anchor_depth="depth",
                            cand_date="sample_date", cand_depth="depth", values=["chl"], keys=["station"],
-                           tie_break=["file", "line_no"], with_depth=True)
+                           tie_break=["file", "line_no"], with_depth=True, partitions=match_partitions(spark, data_dir))
     return (prod.select("row_id").join(m, "row_id", "left")
             .select("row_id", "chl", "chl_depth", F.col("chl_gap").alias("depth_gap")))
 
@@ -131,8 +143,9 @@ def match_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     ``file`` and ``line_no``; gaps are the sample's depth and date minus the production row's.
     """
     prod = tables.production(spark, data_dir)
-    reduced = reduce_sources(pigment_candidates(spark, data_dir), bottle_candidates(spark, data_dir))
-    matches = match_to_reduced(prod, *reduced, with_source=True)
+    partitions = match_partitions(spark, data_dir)
+    reduced = reduce_sources(pigment_candidates(spark, data_dir), bottle_candidates(spark, data_dir), partitions=partitions)
+    matches = match_to_reduced(prod, *reduced, with_source=True, partitions=partitions)
 
     def found(v: str) -> Column:
         source = F.col(f"{v}_source")

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from obsflow.operators.match import band_counts, nearest_valid_join
+from obsflow.plans import matching
 from obsflow.plans.observations import match_observations
 
 CANDIDATES = [(1, 20200114, 10.0, 20.0, 36.1), (2, 20200115, 30.0, 19.0, 36.2), (3, 20200116, 21.0, -999.0, 36.3),
@@ -73,3 +74,15 @@ def test_band_counts_count_repeats(spark):
     got = {r["row_id"]: (r["pairs"], r["ok"]) for r in band_counts(
         a, c, anchor_id="row_id", anchor_date="d", cand_date="d", measures={"ok": F.col("t").isNotNull()}).collect()}
     assert got == {1: (2, 1), 2: (0, 0)}
+
+
+def test_large_tables_are_matched_in_more_partitions(spark, sf001, monkeypatch):
+    data_dir = sf001
+    assert matching.match_partitions(spark, data_dir) is None
+    want = sorted(matching.match_production_same_month(spark, data_dir).collect(), key=lambda r: r.row_id)
+    monkeypatch.setattr(matching, "ROWS_PER_TASK", 200)
+    partitions = matching.match_partitions(spark, data_dir)
+    assert partitions > 8
+    spread = matching.match_production_same_month(spark, data_dir)
+    assert f", {partitions}), REPARTITION_BY_NUM" in spread._jdf.queryExecution().toString()
+    assert sorted(spread.collect(), key=lambda r: r.row_id) == want
